@@ -8,9 +8,11 @@ from clickmart.functions.columns import (
     event_id,
     hours_crossed,
     is_valid_touch,
+    latest_value,
     micros_to_timestamp,
     money,
     normalize_channel,
+    ntz_literal,
     param_from_array,
     param_from_map,
     round_money,
@@ -28,9 +30,11 @@ __all__ = [
     "event_id",
     "hours_crossed",
     "is_valid_touch",
+    "latest_value",
     "micros_to_timestamp",
     "money",
     "normalize_channel",
+    "ntz_literal",
     "param_from_array",
     "param_from_map",
     "round_money",

@@ -122,3 +122,19 @@ def calendar_months_between(start: str | Column, end: str | Column) -> Column:
     """Calendar months from ``start``'s month to ``end``'s month."""
     s, e = _col(start), _col(end)
     return ((F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s))).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ``date``."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def latest_value(df, column: str):
+    """The largest value of ``column`` as a Python scalar (one small job).
+
+    Anchoring a trailing window on the data's latest value this way, rather
+    than through a join to a one-row table, turns the window into a literal
+    filter that Spark pushes down to the Parquet scan.
+    """
+    return df.agg(F.max(column).alias("m")).first()["m"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators import attribution, star
+from clickmart.operators import attribution, channels, funnels, star
 from clickmart.plans.data import ShopData
 
 
@@ -105,3 +105,67 @@ def attribution_comparison(spark: SparkSession, root: str) -> DataFrame:
     return attribution.attribution_comparison(
         attribution.first_touch_attribution(d.touchpoints, d.conversions),
         attribution.last_touch_attribution(d.touchpoints, d.conversions))
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per funnel step by channel, 30 days before the latest shard date."""
+    return funnels.conversion_funnel(ShopData(spark, root).events)
+
+
+def conversion_funnel_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The session funnel with purchase also requiring shipping and payment."""
+    return funnels.conversion_funnel(ShopData(spark, root).events, strict=True)
+
+
+def funnel_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """User-level funnel rates over the latest 30 days."""
+    return funnels.funnel_kpis(ShopData(spark, root).events)
+
+
+def first_touch_ltv(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime purchase value per acquisition channel."""
+    d = ShopData(spark, root)
+    return channels.first_touch_ltv(d.acquisition, d.conversions)
+
+
+def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and buyers per session channel, orders matched by session id."""
+    d = ShopData(spark, root)
+    return channels.campaign_performance(d.sessions, d.conversions)
+
+
+def campaign_performance_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign performance matching orders by browser and session id."""
+    d = ShopData(spark, root)
+    return channels.campaign_performance(d.sessions, d.conversions, per_user_sessions=True)
+
+
+def purchase_summary_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders, buyers, units and revenue by channel and device."""
+    d = ShopData(spark, root)
+    return channels.purchase_summary_daily(d.orders, d.sessions)
+
+
+def channel_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Return on ad spend and cost per acquisition per channel."""
+    d = ShopData(spark, root)
+    return channels.channel_efficiency(
+        attribution.last_touch_attribution(d.touchpoints, d.conversions), d.ad_spend)
+
+
+def landing_page_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, bounces, conversions and revenue per landing page."""
+    d = ShopData(spark, root)
+    return channels.landing_page_performance(d.sessions, d.conversions)
+
+
+def country_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, buyers and revenue per session country."""
+    d = ShopData(spark, root)
+    return channels.country_revenue(d.sessions, d.conversions)
+
+
+def daily_site_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Daily users, sessions, purchases, revenue and conversion rate."""
+    d = ShopData(spark, root)
+    return channels.daily_site_kpis(d.events, d.conversions)
