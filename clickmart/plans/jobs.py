@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators import attribution, channels, funnels, star
+from clickmart.operators import attribution, channels, features, funnels, segments, star
 from clickmart.plans.data import ShopData
 
 
@@ -169,3 +169,69 @@ def daily_site_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily users, sessions, purchases, revenue and conversion rate."""
     d = ShopData(spark, root)
     return channels.daily_site_kpis(d.events, d.conversions)
+
+
+def acquisition_device_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and purchasers by acquisition device, month and age."""
+    d = ShopData(spark, root)
+    return segments.acquisition_device_cohorts(d.sessions, d.orders)
+
+
+def user_device_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Dominant ordering device and spend quartile per buyer."""
+    return segments.user_device_segments(ShopData(spark, root).orders)
+
+
+def rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per buyer."""
+    return segments.rfm(ShopData(spark, root).orders)
+
+
+def rfm_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """RFM quintile scores (best get 1) and segment labels."""
+    return segments.rfm_scoring(segments.rfm(ShopData(spark, root).orders))
+
+
+def rfm_scoring_five_best(spark: SparkSession, root: str) -> DataFrame:
+    """RFM quintile scores with 5 for the best, and segment labels."""
+    return segments.rfm_scoring(segments.rfm(ShopData(spark, root).orders), best_is_five=True)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Active browsers by first-visit month and months since."""
+    return segments.cohort_retention(ShopData(spark, root).sessions)
+
+
+def engagement_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user recency and activity over the latest 30 days."""
+    d = ShopData(spark, root)
+    return features.engagement_intensity(d.users, d.sessions, d.events)
+
+
+def item_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user product-interest features over the latest 30 days."""
+    d = ShopData(spark, root)
+    return features.item_interactions(d.users, d.events, d.items, d.item_dim)
+
+
+def item_interactions_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Item interest where only the same user's purchase clears a cart."""
+    d = ShopData(spark, root)
+    return features.item_interactions(d.users, d.events, d.items, d.item_dim,
+                                      per_user_sessions=True)
+
+
+def item_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Views, carts, purchases, units and revenue per item."""
+    d = ShopData(spark, root)
+    return features.item_performance(d.items, d.events, d.item_dim)
+
+
+def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user: channel, RFM and device segments, engagement, interest."""
+    d = ShopData(spark, root)
+    return features.customer_profile(
+        d.users, d.acquisition, segments.rfm_scoring(segments.rfm(d.orders)),
+        segments.user_device_segments(d.orders),
+        features.engagement_intensity(d.users, d.sessions, d.events),
+        features.item_interactions(d.users, d.events, d.items, d.item_dim))
