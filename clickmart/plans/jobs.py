@@ -8,10 +8,21 @@ count it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.operators import attribution, channels, features, funnels, segments, star
+from clickmart.operators import (
+    attribution,
+    channels,
+    features,
+    funnels,
+    quality,
+    segments,
+    star,
+)
 from clickmart.plans.data import ShopData
+from clickmart.sources.raw import RAW_EVENT_SCHEMA, table_path
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
@@ -235,3 +246,82 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
         segments.user_device_segments(d.orders),
         features.engagement_intensity(d.users, d.sessions, d.events),
         features.item_interactions(d.users, d.events, d.items, d.item_dim))
+
+
+# Default reference time of the freshness check: the export's last day at noon UTC.
+FRESHNESS_NOW = dt.datetime(2026, 1, 1, 12, 0, 0)
+
+
+def check_event_id_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Derived event ids on several rows: repeats versus colliding events."""
+    return quality.check_event_id_unique(ShopData(spark, root).raw)
+
+
+def check_purchase_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (purchase, user, session) rows among conversions."""
+    return quality.check_purchase_grain(ShopData(spark, root).conversions)
+
+
+def check_touchpoint_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (purchase, touch time, source, medium) touchpoints."""
+    return quality.check_touchpoint_grain(ShopData(spark, root).touchpoints)
+
+
+def check_purchase_event_links(spark: SparkSession, root: str) -> DataFrame:
+    """Conversions and orders whose event id is missing from the events."""
+    d = ShopData(spark, root)
+    return quality.check_purchase_event_links(d.conversions, d.orders, d.events)
+
+
+def check_session_user_links(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and acquisition rows whose browser is missing from the users."""
+    d = ShopData(spark, root)
+    return quality.check_session_user_links(d.sessions, d.acquisition, d.users)
+
+
+def check_device_values(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions with a device category outside desktop, mobile and tablet."""
+    return quality.check_device_values(ShopData(spark, root).sessions)
+
+
+def check_order_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and purchases breaking the value rules."""
+    d = ShopData(spark, root)
+    return quality.check_order_rules(d.orders, d.conversions)
+
+
+def check_funnel_monotonic(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel rows whose counts rise along the steps or lack item views."""
+    return quality.check_funnel_monotonic(conversion_funnel(spark, root))
+
+
+def check_rate_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Funnel rates outside [0, 1]."""
+    return quality.check_rate_bounds(funnel_kpis(spark, root))
+
+
+def check_rfm_segment_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Fails (one row) when RFM scoring uses fewer than five segment labels."""
+    return quality.check_min_distinct(rfm_scoring(spark, root), "rfm_segment", 5)
+
+
+def check_device_quartile_order(spark: SparkSession, root: str) -> DataFrame:
+    """Bottom-quartile buyers outspending top-quartile buyers on one device."""
+    return quality.check_bucket_order(user_device_segments(spark, root), "dominant_device",
+                                      "spend_quartile", "total_revenue", "user_id")
+
+
+def check_source_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Hours since the newest raw event, as pass, warn or error."""
+    return quality.check_source_freshness(ShopData(spark, root).raw, FRESHNESS_NOW)
+
+
+def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields added, missing or retyped against the declared raw schema."""
+    return quality.check_schema_drift(
+        spark, spark.read.parquet(table_path(root, "shop_events")), RAW_EVENT_SCHEMA)
+
+
+def enforce_mart_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Contract violations of the RFM scoring mart before publishing."""
+    return quality.enforce_contract(rfm_scoring(spark, root), quality.RFM_SCORING_CONTRACT)
