@@ -16,6 +16,8 @@ from clickmart.functions.sqltext import normalized, with_views
 from clickmart.operators.star import EXPLODE_EVENT_ITEMS_SQL, FLATTEN_EVENTS_SQL
 
 SESSION_KEY = ("user_id", "ga_session_id")
+# Session attributes taken from its earliest event, in tie-break order.
+FIRST_EVENT_ATTRIBUTES = ("device_category", "source", "medium", "campaign_name", "page_location")
 
 
 def user_sessions(events: DataFrame) -> DataFrame:
@@ -24,11 +26,11 @@ def user_sessions(events: DataFrame) -> DataFrame:
     Sessions come from the exported id, not from an inactivity gap; a
     browser's events without an id form one session. Device, channel,
     campaign and landing page come from the earliest event (ties by event id),
-    even when NULL there; ``country`` is the greatest non-NULL value.
+    even when NULL there; ``country`` is the greatest non-NULL value. Rows
+    tied on time and id (repeats with other fields) resolve to the smallest
+    attributes, NULL first, so the pick never depends on row order.
     """
-    first = F.min_by(
-        F.struct("device_category", "source", "medium", "campaign_name", "page_location"),
-        F.struct("event_timestamp", "event_id"))
+    first = F.min(F.struct("event_timestamp", "event_id", *FIRST_EVENT_ATTRIBUTES))
     return (events.groupBy(*SESSION_KEY)
             .agg(F.min("event_timestamp").alias("session_start_timestamp"),
                  F.max("event_timestamp").alias("session_end_timestamp"),
@@ -177,15 +179,18 @@ def purchase_touchpoints(conversions: DataFrame, sessions: DataFrame,
 
 # Reference SQL (DuckDB dialect) over the raw ``shop_events`` table.
 
-USER_SESSIONS_SQL = with_views("""
+_FIRST_ORDER = "event_timestamp, event_id, " + ", ".join(
+    f"{c} NULLS FIRST" for c in FIRST_EVENT_ATTRIBUTES)
+
+USER_SESSIONS_SQL = with_views(f"""
 SELECT user_id, ga_session_id,
        min(event_timestamp) AS session_start_timestamp,
        max(event_timestamp) AS session_end_timestamp,
-       first(device_category ORDER BY event_timestamp, event_id) AS device_category,
-       first(source ORDER BY event_timestamp, event_id) AS session_source,
-       first(medium ORDER BY event_timestamp, event_id) AS session_medium,
-       first(campaign_name ORDER BY event_timestamp, event_id) AS session_campaign,
-       first(page_location ORDER BY event_timestamp, event_id) AS landing_page,
+       first(device_category ORDER BY {_FIRST_ORDER}) AS device_category,
+       first(source ORDER BY {_FIRST_ORDER}) AS session_source,
+       first(medium ORDER BY {_FIRST_ORDER}) AS session_medium,
+       first(campaign_name ORDER BY {_FIRST_ORDER}) AS session_campaign,
+       first(page_location ORDER BY {_FIRST_ORDER}) AS landing_page,
        max(country) AS country,
        count(*) AS event_count
 FROM fe

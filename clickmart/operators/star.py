@@ -216,11 +216,6 @@ SELECT {EVENT_ID_SQL} AS event_id,
        device.mobile_brand_name AS mobile_brand_name
 FROM shop_events"""
 
-EVENT_PARAMS_AS_MAP_SQL = f"""
-SELECT event_id, ga_session_id, engagement_time_msec, page_location, page_referrer, gclid,
-       utm_source, utm_medium, utm_campaign, utm_term, utm_content
-FROM ({FLATTEN_EVENTS_SQL}) f"""
-
 EXPLODE_EVENT_ITEMS_SQL = f"""
 SELECT event_id, user_uid, event_timestamp, event_date,
        {", ".join(f"it.{c} AS {c}" for c in ITEM_FIELDS)}

@@ -9,6 +9,7 @@ count it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,10 @@ from clickmart.operators import (
     star,
 )
 from clickmart.plans.data import ShopData
-from clickmart.sources.raw import RAW_EVENT_SCHEMA, table_path
+from clickmart.session import checkpoint_dir
+from clickmart.sources import landing, sinks
+from clickmart.streaming import events
+from clickmart.sources.raw import RAW_EVENT_SCHEMA, read_events, table_path
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
@@ -325,3 +329,95 @@ def check_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def enforce_mart_contract(spark: SparkSession, root: str) -> DataFrame:
     """Contract violations of the RFM scoring mart before publishing."""
     return quality.enforce_contract(rfm_scoring(spark, root), quality.RFM_SCORING_CONTRACT)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the session's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/clickmart-{name}-{uuid.uuid4().hex}"
+
+
+def land_event_exports(spark: SparkSession, root: str, start: str | None = None,
+                       end: str | None = None, target: str | None = None) -> DataFrame:
+    """Land shards in [start, end] as monthly Parquet batches and read them back.
+
+    Nested columns come back as JSON text; ``batch_month`` names the batch.
+    """
+    target = target or scratch_folder(spark, "landed")
+    raw = read_events(spark, table_path(root, "shop_events"), start, end)
+    landing.land_batches(spark, raw, target)
+    return landing.raw_as_json(landing.read_landed(spark, target))
+
+
+def merge_redelivered_shards(spark: SparkSession, root: str,
+                             store: str | None = None) -> DataFrame:
+    """Land the shop events as a shard store, then upsert re-delivered shards."""
+    store = store or scratch_folder(spark, "shards")
+    landing.write_shard_store(ShopData(spark, root).raw, store)
+    landing.merge_shards(spark, read_events(spark, table_path(root, "event_redeliveries")), store)
+    return landing.raw_as_json(landing.read_shard_store(spark, store))
+
+
+def _export(spark: SparkSession, root: str, fmt: str, target: str | None) -> DataFrame:
+    mart = last_touch_attribution(spark, root)
+    target = target or scratch_folder(spark, f"export-{fmt}")
+    if fmt == "csv":
+        sinks.export_csv(mart, target)
+    else:
+        sinks.export_json(mart, target)
+    return sinks.read_export(spark, target, fmt, mart.schema)
+
+
+def export_mart_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the last-touch mart as CSV with headers and read it back."""
+    return _export(spark, root, "csv", target)
+
+
+def export_mart_json(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export the last-touch mart as JSON lines and read it back."""
+    return _export(spark, root, "json", target)
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_folder(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_flatten_events(spark: SparkSession, root: str) -> DataFrame:
+    """Flatten the event files as a stream into a Parquet sink; read the sink."""
+    sink, ckpt = _stream_paths(spark, "stream-flatten")
+    events.flatten_stream(events.read_event_stream(spark, table_path(root, "shop_events")),
+                          sink, ckpt)
+    return spark.read.parquet(sink)
+
+
+def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
+    """Drop exact repeated raw rows from the stream; read the sink."""
+    sink, ckpt = _stream_paths(spark, "stream-dedup")
+    events.dedup_stream(events.read_event_stream(spark, table_path(root, "shop_events")),
+                        sink, ckpt)
+    return spark.read.parquet(sink)
+
+
+def _partials_job(spark: SparkSession, root: str, name: str, partial, merge) -> DataFrame:
+    store, ckpt = _stream_paths(spark, name)
+    events.partials_stream(events.read_event_stream(spark, table_path(root, "shop_events")),
+                           partial, store, ckpt)
+    return merge(events.read_partials(spark, store))
+
+
+def stream_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, item revenue and buyers per event hour, late rows included."""
+    return _partials_job(spark, root, "stream-hourly", events.hourly_revenue_partial,
+                         events.hourly_revenue_merge)
+
+
+def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct browsers per shard date and event name."""
+    return _partials_job(spark, root, "stream-counts", events.event_counts_partial,
+                         events.event_counts_merge)
+
+
+def stream_session_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions maintained from the event stream."""
+    return _partials_job(spark, root, "stream-sessions", events.session_partial,
+                         events.session_merge)
