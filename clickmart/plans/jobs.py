@@ -14,10 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import (
+    approx,
     attribution,
     channels,
     features,
     funnels,
+    identity,
+    learning,
+    markov,
     quality,
     segments,
     star,
@@ -421,3 +425,41 @@ def stream_session_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Sessions maintained from the event stream."""
     return _partials_job(spark, root, "stream-sessions", events.session_partial,
                          events.session_merge)
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct browsers per shard date and channel."""
+    return approx.approx_daily_active_users(ShopData(spark, root).events)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated session duration percentiles per device."""
+    return approx.approx_session_duration_quantiles(ShopData(spark, root).sessions)
+
+
+def approx_top_viewed_items(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most viewed items."""
+    return approx.approx_top_viewed_items(ShopData(spark, root).raw)
+
+
+def stitch_user_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Browsers linked into persons through shared logins."""
+    return identity.stitch_user_identities(ShopData(spark, root).raw)
+
+
+def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Markov-chain removal-effect attribution per channel."""
+    d = ShopData(spark, root)
+    return markov.markov_channel_attribution(spark, d.sessions, d.conversions)
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of a purchase in the final seven days, per user."""
+    return learning.purchase_propensity(ShopData(spark, root).events)
+
+
+def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means behavioural clusters of buyers."""
+    d = ShopData(spark, root)
+    return learning.customer_clusters(
+        segments.rfm(d.orders), features.engagement_intensity(d.users, d.sessions, d.events))
