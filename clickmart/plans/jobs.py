@@ -463,3 +463,22 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
     d = ShopData(spark, root)
     return learning.customer_clusters(
         segments.rfm(d.orders), features.engagement_intensity(d.users, d.sessions, d.events))
+
+
+def build_bronze_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Gate the star tables and write those whose gates pass; the gate report."""
+    from clickmart.plans.bronze import build_bronze_star as build
+    return build(spark, ShopData(spark, root).raw, target or scratch_folder(spark, "star"),
+                 strict=False)
+
+
+def build_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild and publish every entity and mart; rows per model."""
+    from clickmart.plans.marts import build_marts as build
+    return build(spark, ShopData(spark, root).raw, target or scratch_folder(spark, "marts"))
+
+
+def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The declared checks over star, silver and gold tables, one row each."""
+    from clickmart.plans.suite import quality_suite
+    return quality_suite(ShopData(spark, root))
