@@ -13,10 +13,11 @@ credited in proportion to removal effects.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions import money, normalize_channel
+from clickmart.functions.ordered import with_previous
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
@@ -27,10 +28,9 @@ def journey_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFram
         "user_id", "session_start_timestamp", "ga_session_id",
         F.concat_ws(" / ", normalize_channel("session_source"),
                     normalize_channel("session_medium")).alias("state"))
-    w = Window.partitionBy("user_id").orderBy("session_start_timestamp",
-                                              F.col("ga_session_id").asc_nulls_last())
-    steps = s.select("user_id", F.coalesce(F.lag("state").over(w), F.lit(START)).alias("from_state"),
-                     F.col("state").alias("to_state"))
+    steps = with_previous(s, "user_id", "session_start_timestamp", "ga_session_id", ["state"]) \
+        .select("user_id", F.coalesce("prev_state", F.lit(START)).alias("from_state"),
+                F.col("state").alias("to_state"))
     buyers = conversions.filter(F.col("user_id").isNotNull()).select("user_id").distinct() \
         .withColumn("converted", F.lit(True))
     last = (s.groupBy("user_id")

@@ -134,3 +134,14 @@ def test_enforce_contract_reports_shape_and_data(spark):
 def test_check_expression_null_passes(spark):
     df = spark.createDataFrame([(1,), (0,), (None,)], "x int")
     assert quality.check_expression(df, F.col("x") > 0).count() == 1
+
+
+def test_with_previous_equals_window_lag(spark):
+    from clickmart.functions.ordered import with_previous
+    rows = [("u", i % 4 if i % 5 else None, T0 + dt.timedelta(hours=7 * i), i) for i in range(40)]
+    rows += [("v", 1, T0, 100), ("w", None, T0, 200), ("w", 3, T0, 201)]
+    df = spark.createDataFrame(rows, "k string, s bigint, t timestamp_ntz, x int")
+    got = with_previous(df, "k", "t", "s", ["x"]).select("k", "x", "prev_x")
+    w = Window.partitionBy("k").orderBy("t", F.col("s").asc_nulls_last())
+    want = df.select("k", "x", F.lag("x").over(w).alias("prev_x"))
+    assert sorted(got.collect()) == sorted(want.collect())
