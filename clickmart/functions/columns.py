@@ -56,10 +56,14 @@ def param_from_array(params: str | Column, key: str, slot: str) -> Column:
     """Typed value of the first ``key`` entry of a key/value parameter list.
 
     ``slot`` is ``string_value``, ``int_value`` or ``double_value``. A missing
-    key, or a value stored in another slot, gives NULL.
+    key, or a value stored in another slot, gives NULL. The lookup finds the
+    key's position in the list's key array and reads that element, which
+    compiles to generated code (a lambda ``filter`` would be interpreted row
+    by row).
     """
-    first = F.get(F.filter(_col(params), lambda p: p["key"] == F.lit(key)), 0)
-    return first["value"][slot]
+    p = _col(params)
+    position = F.array_position(p["key"], F.lit(key))
+    return F.get(p, (position - 1).cast("int"))["value"][slot]
 
 
 def param_from_map(params: str | Column, key: str, slot: str) -> Column:

@@ -101,24 +101,28 @@ def params_from_map(df: DataFrame, map_col: str = "event_params_map") -> DataFra
     )
 
 
-def _items_exploded(raw: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def _items_exploded(raw: DataFrame, fields: tuple[str, ...], with_event_name: bool) -> DataFrame:
+    extra = ["event_name"] if with_event_name else []
     return (raw.select(event_id().alias("event_id"),
                        F.col("user_pseudo_id").alias("user_uid"),
                        micros_to_timestamp("event_timestamp").alias("event_timestamp"),
                        shard_to_date("event_date").alias("event_date"),
+                       *extra,
                        F.explode("items").alias("item"))
-            .select("event_id", "user_uid", "event_timestamp", "event_date",
+            .select("event_id", "user_uid", "event_timestamp", "event_date", *extra,
                     *[F.col("item")[f].alias(f) for f in fields]))
 
 
-def explode_event_items(raw: DataFrame) -> DataFrame:
+def explode_event_items(raw: DataFrame, with_event_name: bool = False) -> DataFrame:
     """One row per line item of each event, repeats included.
 
     NULL or empty item lists give no row; a NULL element gives a row of NULL
     item fields. Refund amounts, brand, variant and categories stay in the
-    item dimension.
+    item dimension. ``with_event_name`` also carries the event's name, which
+    spares item marts a join back to the events (the name is part of the
+    event id, so every row of one id has the same name).
     """
-    return _items_exploded(raw, ITEM_FIELDS)
+    return _items_exploded(raw, ITEM_FIELDS, with_event_name)
 
 
 def build_users(raw: DataFrame) -> DataFrame:

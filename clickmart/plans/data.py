@@ -40,6 +40,11 @@ class ShopData:
     def items(self) -> DataFrame:
         return star.explode_event_items(self.raw)
 
+    @cached_property
+    def named_items(self) -> DataFrame:
+        """Item rows carrying their event's name."""
+        return star.explode_event_items(self.raw, with_event_name=True)
+
     @cached_property
     def purchase_items(self) -> DataFrame:
         """Item rows of purchase events only; enough for order and revenue rollups."""

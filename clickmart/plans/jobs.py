@@ -230,20 +230,20 @@ def engagement_intensity(spark: SparkSession, root: str) -> DataFrame:
 def item_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Per-user product-interest features over the latest 30 days."""
     d = ShopData(spark, root)
-    return features.item_interactions(d.users, d.events, d.items, d.item_dim)
+    return features.item_interactions(d.users, d.events, d.named_items, d.item_dim)
 
 
 def item_interactions_user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Item interest where only the same user's purchase clears a cart."""
     d = ShopData(spark, root)
-    return features.item_interactions(d.users, d.events, d.items, d.item_dim,
+    return features.item_interactions(d.users, d.events, d.named_items, d.item_dim,
                                       per_user_sessions=True)
 
 
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     """Views, carts, purchases, units and revenue per item."""
     d = ShopData(spark, root)
-    return features.item_performance(d.items, d.events, d.item_dim)
+    return features.item_performance(d.named_items, d.events, d.item_dim)
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +253,7 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
         d.users, d.acquisition, segments.rfm_scoring(segments.rfm(d.orders)),
         segments.user_device_segments(d.orders),
         features.engagement_intensity(d.users, d.sessions, d.events),
-        features.item_interactions(d.users, d.events, d.items, d.item_dim))
+        features.item_interactions(d.users, d.events, d.named_items, d.item_dim))
 
 
 # Default reference time of the freshness check: the export's last day at noon UTC.
