@@ -70,9 +70,12 @@ def check_event_id_unique(raw: DataFrame) -> DataFrame:
     """Derived event ids on several rows: occurrences and distinct source rows.
 
     ``variants`` 1 means pure repeats; more means different events collide.
+    Rows are compared through a SHA-256 digest of their full JSON rendering,
+    so the shuffle carries 32 bytes per row instead of the nested row.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    return (raw.select(event_id().alias("event_id"), row.alias("row"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in raw.columns]),
+                              {"ignoreNullFields": "false"}), 256)
+    return (raw.select(event_id().alias("event_id"), digest.alias("row"))
             .groupBy("event_id")
             .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("row").alias("variants"))
             .filter(F.col("occurrences") > 1))
