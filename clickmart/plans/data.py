@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.operators import entities, star
-from clickmart.sources.raw import read_ad_spend, read_shop_events, table_path
+from clickmart.sources.raw import read_ad_spend, read_shop_events, read_star, table_path
 
 
 class ShopData:
@@ -24,6 +24,16 @@ class ShopData:
         self.root = root
         self._raw = raw
 
+    @classmethod
+    def from_star(cls, spark: SparkSession, star_root: str, raw_root: str) -> "ShopData":
+        """Entities and marts over star tables already written under ``star_root``."""
+        tables = read_star(spark, star_root)
+        d = cls(spark, raw_root)
+        d.__dict__.update(events=tables["events"], items=tables["event_items"],
+                          users=tables["users"], item_dim=tables["items"],
+                          purchase_items=tables["event_items"])
+        return d
+
     @cached_property
     def raw(self) -> DataFrame:
         return self._raw if self._raw is not None else read_shop_events(self.spark, self.root)

@@ -123,3 +123,16 @@ def table_path(root: str, name: str) -> str:
 def read_shop_events(spark: SparkSession, root: str) -> DataFrame:
     """The raw shop event export stored under ``root``."""
     return read_events(spark, table_path(root, "shop_events"))
+
+
+STAR_TABLE_NAMES = ("events", "event_items", "users", "items")
+
+
+def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four star tables written under ``root/<name>`` (see the bronze build)."""
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in STAR_TABLE_NAMES}
+
+
+def read_batches(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several landed Parquet datasets read as one table."""
+    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(*paths)
