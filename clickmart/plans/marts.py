@@ -10,12 +10,13 @@ mart is checked against its contract before it is written under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickmart.operators import attribution, channels, entities, features, funnels, quality
-from clickmart.operators import segments, star
+from clickmart.operators import segments
 from clickmart.operators.quality import GateError
+from clickmart.plans.bronze import star_tables
 from clickmart.plans.contracts import MART_CONTRACTS
+from clickmart.sources.raw import read_star
 
 SILVER = ("user_sessions", "conversion_events", "user_orders", "acquisition_touchpoints",
           "purchase_touchpoints")
@@ -35,15 +36,23 @@ def publish_mart(df: DataFrame, name: str, path: str) -> DataFrame:
     return _store(df, path)
 
 
-def build_marts(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Build every entity and mart; return (model, row_count) per model."""
+def build_marts(spark: SparkSession, raw: DataFrame, target: str,
+                star_root: str | None = None) -> DataFrame:
+    """Build every entity and mart; return (model, row_count) per model.
+
+    The flat star is written once under ``target/star`` (or read from
+    ``star_root`` when a gated bronze build already wrote it), so the nested
+    export is flattened a single time and every mart reads columnar tables.
+    """
     t = target.rstrip("/")
-    events = star.flatten_events(raw)
-    users = star.build_users(raw)
-    items = star.explode_event_items(raw)
-    item_dim = star.build_items(raw)
-    purchase_items = star.explode_event_items(
-        raw.filter(F.lower(F.col("event_name")) == F.lit("purchase")))
+    if star_root is None:
+        star_root = f"{t}/star"
+        for name, df in star_tables(raw).items():
+            df.write.mode("overwrite").parquet(f"{star_root}/{name}")
+    tables = read_star(spark, star_root)
+    events, users = tables["events"], tables["users"]
+    items, item_dim = tables["event_items"], tables["items"]
+    purchase_items = items
     silver: dict[str, DataFrame] = {}
     silver["user_sessions"] = _store(entities.user_sessions(events), f"{t}/silver/user_sessions")
     rollup = entities.purchase_rollup(events, purchase_items)
