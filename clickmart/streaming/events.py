@@ -89,8 +89,84 @@ def partials_stream(stream: DataFrame, partial: Callable[[DataFrame], DataFrame]
     return _run(w, available_now)
 
 
+COMPACTED = "_compacted"
+
+
+def _batch_ids(spark: SparkSession, store: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(store)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _compactions(spark: SparkSession, store: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{COMPACTED}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("upto="))
+
+
+def _read_range(spark: SparkSession, root: str, done: int | None,
+                batches: list[int]) -> DataFrame | None:
+    parts = []
+    if done is not None:
+        parts.append(spark.read.parquet(f"{root}/{COMPACTED}/upto={done}"))
+    if batches:
+        parts.append(spark.read.option("basePath", root)
+                     .parquet(*[f"{root}/batch_id={b}" for b in batches]).drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_partials(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store)
+    """All partial aggregates: the latest compaction plus every later batch.
+
+    Batches folded into a compaction are skipped (not deleted), so a reader
+    never counts a batch twice, whether or not compaction has run.
+    """
+    root = store.rstrip("/")
+    done = _compactions(spark, root)
+    upto = done[-1] if done else None
+    later = [b for b in _batch_ids(spark, root) if upto is None or b > upto]
+    df = _read_range(spark, root, upto, later)
+    return df if df is not None else spark.read.parquet(root)
+
+
+def compact_partials(spark: SparkSession, store: str,
+                     combine: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Fold the batches written so far into one pre-merged partition.
+
+    ``combine`` merges partial rows into partial rows of the same schema.
+    The fold covers the previous compaction and exactly the batches listed
+    when it starts; it is written under a temporary name and renamed to
+    ``upto=<last batch id>`` when complete, so readers switch to it
+    atomically while the stream keeps adding batches. Returns the last
+    folded batch id, or None when there was nothing new.
+    """
+    root = store.rstrip("/")
+    done = _compactions(spark, root)
+    prev = done[-1] if done else None
+    todo = [b for b in _batch_ids(spark, root) if prev is None or b > prev]
+    if not todo:
+        return None
+    upto = todo[-1]
+    tmp = f"{root}/{COMPACTED}/.writing-{upto}"
+    combine(_read_range(spark, root, prev, todo)).write.mode("overwrite").parquet(tmp)
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(tmp)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{root}/{COMPACTED}/upto={upto}"))
+    return upto
 
 
 # Partial and merge steps of the aggregating jobs.
@@ -110,9 +186,14 @@ def hourly_revenue_partial(batch: DataFrame) -> DataFrame:
                  F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
 
 
-def hourly_revenue_merge(partials: DataFrame) -> DataFrame:
+def hourly_revenue_combine(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("window_start", "buyer")
-            .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+            .agg(F.sum("purchases").cast("bigint").alias("purchases"),
+                 F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
+
+
+def hourly_revenue_merge(partials: DataFrame) -> DataFrame:
+    return (hourly_revenue_combine(partials)
             .groupBy("window_start")
             .agg(F.sum("purchases").cast("bigint").alias("purchases"),
                  F.sum("revenue").cast("double").alias("revenue"),
@@ -125,9 +206,13 @@ def event_counts_partial(batch: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def event_counts_merge(partials: DataFrame) -> DataFrame:
+def event_counts_combine(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("event_date", "event_name", "browser")
-            .agg(F.sum("events").alias("events"))
+            .agg(F.sum("events").cast("bigint").alias("events")))
+
+
+def event_counts_merge(partials: DataFrame) -> DataFrame:
+    return (event_counts_combine(partials)
             .groupBy("event_date", "event_name")
             .agg(F.sum("events").cast("bigint").alias("events"),
                  F.count("browser").alias("browsers")))
@@ -146,18 +231,23 @@ def session_partial(batch: DataFrame) -> DataFrame:
                  F.max("country").alias("country"), F.count(F.lit(1)).alias("n")))
 
 
+def session_combine(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("user_id", "ga_session_id")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                 F.min("first").alias("first"), F.max("country").alias("country"),
+                 F.sum("n").cast("bigint").alias("n")))
+
+
 def session_merge(partials: DataFrame) -> DataFrame:
-    m = (partials.groupBy("user_id", "ga_session_id")
-         .agg(F.min("start").alias("s"), F.max("end").alias("e"), F.min("first").alias("f"),
-              F.max("country").alias("country"), F.sum("n").alias("n")))
+    m = session_combine(partials)
     return m.select("user_id", "ga_session_id",
-                    F.col("s").alias("session_start_timestamp"),
-                    F.col("e").alias("session_end_timestamp"),
-                    F.col("f.device_category").alias("device_category"),
-                    F.col("f.source").alias("session_source"),
-                    F.col("f.medium").alias("session_medium"),
-                    F.col("f.campaign_name").alias("session_campaign"),
-                    F.col("f.page_location").alias("landing_page"),
+                    F.col("start").alias("session_start_timestamp"),
+                    F.col("end").alias("session_end_timestamp"),
+                    F.col("first.device_category").alias("device_category"),
+                    F.col("first.source").alias("session_source"),
+                    F.col("first.medium").alias("session_medium"),
+                    F.col("first.campaign_name").alias("session_campaign"),
+                    F.col("first.page_location").alias("landing_page"),
                     "country", F.col("n").cast("bigint").alias("event_count"))
 
 
