@@ -410,3 +410,59 @@ FROM shop_events"""
 
 
 CHECK_SQL = _sql()
+
+
+def redelivery_diff(current: DataFrame, redelivered: DataFrame) -> DataFrame:
+    """What each re-delivered shard changes against the stored delivery.
+
+    Per shard date of ``redelivered``: rows before and after, and the rows
+    dropped and added when both are compared as multisets of whole rows
+    (through a SHA-256 digest of each row's JSON rendering), plus how many
+    rows of each version carry a ``(not set)`` traffic source.
+    """
+    def digests(df: DataFrame, side: str) -> DataFrame:
+        body = F.to_json(F.struct(*[F.col(c) for c in RAW_COLUMNS]), {"ignoreNullFields": "false"})
+        return df.select("event_date", F.sha2(body, 256).alias("row"),
+                         (F.col("traffic_source.source") == F.lit("(not set)")).alias("unset"),
+                         F.lit(side).alias("side"))
+    shards = redelivered.select("event_date").distinct()
+    before = digests(current.join(shards, "event_date", "left_semi"), "before")
+    after = digests(redelivered, "after")
+    per_row = (before.unionByName(after).groupBy("event_date", "row")
+               .agg(F.count_if(F.col("side") == "before").alias("b"),
+                    F.count_if(F.col("side") == "after").alias("a"),
+                    F.count_if((F.col("side") == "before") & F.col("unset")).alias("ub"),
+                    F.count_if((F.col("side") == "after") & F.col("unset")).alias("ua")))
+    return (per_row.groupBy("event_date")
+            .agg(F.sum("b").cast("bigint").alias("rows_before"),
+                 F.sum("a").cast("bigint").alias("rows_after"),
+                 F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).cast("bigint")
+                 .alias("rows_dropped"),
+                 F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).cast("bigint")
+                 .alias("rows_added"),
+                 F.sum("ub").cast("bigint").alias("unset_channel_rows_before"),
+                 F.sum("ua").cast("bigint").alias("unset_channel_rows_after")))
+
+
+RAW_COLUMNS = ("event_date", "event_timestamp", "event_name", "event_params", "event_value_in_usd",
+               "user_id", "user_pseudo_id", "user_first_touch_timestamp", "device", "geo",
+               "traffic_source", "platform", "ecommerce", "items")
+
+REDELIVERY_DIFF_SQL = f"""
+WITH shards AS (SELECT DISTINCT event_date FROM event_redeliveries),
+b AS (SELECT {", ".join(RAW_COLUMNS)}, count(*) AS n,
+             count(*) FILTER (WHERE traffic_source.source = '(not set)') AS u
+      FROM shop_events WHERE event_date IN (SELECT event_date FROM shards) GROUP BY ALL),
+a AS (SELECT {", ".join(RAW_COLUMNS)}, count(*) AS n,
+             count(*) FILTER (WHERE traffic_source.source = '(not set)') AS u
+      FROM event_redeliveries GROUP BY ALL),
+j AS (SELECT coalesce(b.event_date, a.event_date) AS event_date,
+             coalesce(b.n, 0) AS nb, coalesce(a.n, 0) AS na, coalesce(b.u, 0) AS ub,
+             coalesce(a.u, 0) AS ua
+      FROM b FULL OUTER JOIN a ON {" AND ".join(f"b.{c} IS NOT DISTINCT FROM a.{c}" for c in RAW_COLUMNS)})
+SELECT event_date, CAST(sum(nb) AS BIGINT) AS rows_before, CAST(sum(na) AS BIGINT) AS rows_after,
+       CAST(sum(greatest(nb - na, 0)) AS BIGINT) AS rows_dropped,
+       CAST(sum(greatest(na - nb, 0)) AS BIGINT) AS rows_added,
+       CAST(sum(ub) AS BIGINT) AS unset_channel_rows_before,
+       CAST(sum(ua) AS BIGINT) AS unset_channel_rows_after
+FROM j GROUP BY event_date"""

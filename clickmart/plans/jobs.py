@@ -482,3 +482,15 @@ def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     """The declared checks over star, silver and gold tables, one row each."""
     from clickmart.plans.suite import quality_suite
     return quality_suite(ShopData(spark, root))
+
+
+def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and median days and sessions to first purchase per acquisition channel."""
+    d = ShopData(spark, root)
+    return channels.time_to_first_purchase(d.acquisition, d.sessions, d.conversions)
+
+
+def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows dropped, added and channel fixes per re-delivered shard."""
+    return quality.redelivery_diff(ShopData(spark, root).raw,
+                                   read_events(spark, table_path(root, "event_redeliveries")))
