@@ -144,3 +144,16 @@ def test_abandoned_cart_without_quantity_or_catalogue(spark, flat_schema):
     assert r.abandoned_cart_value_last_30d == Decimal("7.000")
     assert r.last_carted_category_last_30d == "unknown"
     assert r.cart_to_view_ratio_last_30d is None and r.views_per_category_last_30d is None
+
+
+def test_marts_on_empty_input(spark, flat_schema):
+    e = spark.createDataFrame([], flat_schema)
+    users = spark.createDataFrame([("u",)], "user_id string")
+    assert funnels.conversion_funnel(e).count() == 0
+    assert funnels.funnel_kpis(e).first().browse_to_buy_overall is None
+    r = features.engagement_intensity(users, entities.user_sessions(e), e).first()
+    assert r.user_sessions_last_30d == 0
+    items = spark.createDataFrame([], "event_id string, item_id string, price double, "
+                                      "quantity bigint, event_timestamp timestamp_ntz")
+    dim = spark.createDataFrame([], "item_id string, item_category string")
+    assert features.item_interactions(users, e, items, dim).first().abandoned_cart_value_last_30d is None
