@@ -50,13 +50,16 @@ def _is_purchase_like(c: str = "event_name"):
     return F.lower(F.col(c)) == F.lit("purchase")
 
 
-def purchase_rollup(events: DataFrame, items: DataFrame) -> DataFrame:
+def purchase_rollup(events: DataFrame, items: DataFrame,
+                    items_are_purchases: bool = False) -> DataFrame:
     """Per purchase event id: its row count and line-item totals.
 
     Covers every event named ``purchase`` in any letter case. ``k`` is the
     number of event rows sharing the id; item sums are over all item rows of
     the id (repeated events contribute repeated items). Money is summed as
-    exact decimals. ``items`` may be restricted to purchase events upstream.
+    exact decimals. When ``items_are_purchases`` says the items were already
+    restricted to purchase events upstream, the semi-join that restricts
+    them here (a scan and a shuffle) is skipped.
     """
     purchases = events.filter(_is_purchase_like())
     heads = purchases.groupBy("event_id").agg(
@@ -66,8 +69,9 @@ def purchase_rollup(events: DataFrame, items: DataFrame) -> DataFrame:
         F.min("user_id").alias("user_id"),
         F.min("ga_session_id").alias("ga_session_id"),
         F.min("device_category").alias("device_category"))
-    lines = (items.join(purchases.select("event_id").distinct(), "event_id", "left_semi")
-             .groupBy("event_id").agg(
+    if not items_are_purchases:
+        items = items.join(purchases.select("event_id").distinct(), "event_id", "left_semi")
+    lines = (items.groupBy("event_id").agg(
                  F.sum(money("item_revenue_in_usd")).alias("item_revenue"),
                  F.sum(F.coalesce(F.col("quantity"), F.lit(1))).alias("item_units"),
                  F.count(F.lit(1)).alias("item_rows"),

@@ -23,6 +23,9 @@ class ShopData:
         self.spark = spark
         self.root = root
         self._raw = raw
+        # Built from the raw export, purchase items are exploded from purchase
+        # events only; over stored star tables they are all item rows.
+        self._purchase_items_filtered = True
 
     @classmethod
     def from_star(cls, spark: SparkSession, star_root: str, raw_root: str) -> "ShopData":
@@ -30,8 +33,9 @@ class ShopData:
         tables = read_star(spark, star_root)
         d = cls(spark, raw_root)
         d.__dict__.update(events=tables["events"], items=tables["event_items"],
-                          users=tables["users"], item_dim=tables["items"],
-                          purchase_items=tables["event_items"])
+                          users=tables["users"], item_dim=tables["items"])
+        d.__dict__["purchase_items"] = d.__dict__["items"]
+        d._purchase_items_filtered = False
         return d
 
     @cached_property
@@ -75,7 +79,8 @@ class ShopData:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return entities.purchase_rollup(self.events, self.purchase_items)
+        return entities.purchase_rollup(self.events, self.purchase_items,
+                                        items_are_purchases=self._purchase_items_filtered)
 
     @cached_property
     def conversions(self) -> DataFrame:

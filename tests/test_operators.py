@@ -145,3 +145,15 @@ def test_with_previous_equals_window_lag(spark):
     w = Window.partitionBy("k").orderBy("t", F.col("s").asc_nulls_last())
     want = df.select("k", "x", F.lag("x").over(w).alias("prev_x"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
+    from clickmart.plans.data import ShopData
+    base = ShopData(spark, sf_small)
+    shuffled = ShopData(spark, sf_small, raw=base.raw.repartition(7, "event_name"))
+    for name in ("sessions", "conversions", "orders", "touchpoints"):
+        a, b = getattr(base, name), getattr(shuffled, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    a = attribution.last_touch_attribution(base.touchpoints, base.conversions)
+    b = attribution.last_touch_attribution(shuffled.touchpoints, shuffled.conversions)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
