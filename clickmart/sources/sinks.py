@@ -53,13 +53,15 @@ def export_to_warehouse(tables: dict[str, DataFrame], fmt: str,
     """Write each named table through a warehouse connector, replacing it.
 
     ``fmt`` is the connector's format name and ``options`` its settings
-    (project, dataset, staging bucket ...); the table option is filled from
-    each name. The connector's jar must be on the cluster's classpath.
+    (project, dataset, staging bucket ...). ``{table}`` in an option value is
+    replaced by each table's name; without any, the ``table`` option is set
+    to it. The connector's jar must be on the cluster's classpath.
     """
     written = []
     for name, df in tables.items():
-        opts = dict(options or {})
-        opts.setdefault("table", name)
+        opts = {k: v.replace("{table}", name) for k, v in (options or {}).items()}
+        if not any("{table}" in v for v in (options or {}).values()):
+            opts.setdefault("table", name)
         df.write.format(fmt).options(**opts).mode("overwrite").save()
         written.append(name)
     return written

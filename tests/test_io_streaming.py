@@ -119,3 +119,13 @@ def test_schema_drift_default_is_empty(spark, sf_small):
     assert quality.schema_drift(df.schema, RAW_EVENT_SCHEMA) == []
     assert quality.check_source_freshness(
         df, __import__("datetime").datetime(2026, 1, 1, 12)).first().status in ("pass", "warn", "error")
+
+
+def test_export_to_warehouse_through_a_connector_format(spark, sf_small, tmp_path):
+    d = ShopData(spark, sf_small)
+    tables = {"users": d.users, "last_touch_attribution":
+              jobs.last_touch_attribution(spark, sf_small)}
+    written = sinks.export_to_warehouse(tables, "parquet", {"path": str(tmp_path / "{table}")})
+    assert written == ["users", "last_touch_attribution"]
+    for name, df in tables.items():
+        assert _same(spark.read.parquet(str(tmp_path / name)), df)
