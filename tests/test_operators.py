@@ -157,3 +157,30 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf_small):
     a = attribution.last_touch_attribution(base.touchpoints, base.conversions)
     b = attribution.last_touch_attribution(shuffled.touchpoints, shuffled.conversions)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_checks_fire_on_corrupted_rows(spark):
+    # Deliberately corrupted orders, purchases and sessions, made up for the test.
+    orders = spark.createDataFrame(
+        [("o1", -1.0, 1, 1), ("o2", 5.0, 0, 0), ("o3", 5.0, 1, 2), ("ok", 5.0, 2, 1)],
+        "event_id string, revenue double, total_items bigint, distinct_products bigint")
+    conv = spark.createDataFrame([("p1", -2.0, 0), ("p2", 1.0, -1), ("p3", None, None)],
+                                 "purchase_id string, purchase_revenue double, distinct_item_count bigint")
+    rules = sorted((r.rule, r.id) for r in quality.check_order_rules(orders, conv).collect())
+    assert rules == [("item_count_negative", "p2"), ("products_exceed_units", "o3"),
+                     ("purchase_revenue_negative", "p1"), ("revenue_negative", "o1"),
+                     ("units_below_one", "o2")]
+    sessions = spark.createDataFrame([("u", 1, "phone"), ("u", 1, "mobile"), ("v", None, None)],
+                                     "user_id string, ga_session_id bigint, device_category string")
+    report = {r.check: (r.violations, r.status) for r in quality.run_checks([
+        ("grain", "s", "error", quality.check_unique(sessions, ["user_id", "ga_session_id"],
+                                                      skip_nulls=False)),
+        ("devices", "s", "warn", quality.check_device_values(sessions)),
+        ("clean", "s", "error", quality.check_not_null(sessions, "user_id")),
+    ]).collect()}
+    assert report == {"grain": (1, "error"), "devices": (1, "warn"), "clean": (0, "pass")}
+    funnel = spark.createDataFrame([("a", "b", 5, 6, 1, 1, 1, 1), ("c", "d", 0, 0, 0, 0, 0, 0)],
+                                   "source string, medium string, " + ", ".join(
+                                       f"{c} int" for c in quality.FUNNEL_STEPS))
+    bad = sorted((r.rule, r.source) for r in quality.check_funnel_monotonic(funnel).collect())
+    assert bad == [("funnel_logic_valid", "a"), ("has_data", "c")]
