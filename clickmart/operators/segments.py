@@ -56,9 +56,20 @@ def acquisition_device_cohorts(sessions: DataFrame, orders: DataFrame) -> DataFr
                        F.trunc(F.to_date("c.session_start_timestamp"), "month")
                        .alias("acquisition_month")))
     o = orders.select(F.col("user_id").alias("o_user"), "order_date", "revenue", "event_id")
-    paired = cohorts.join(
+    # Paired entries come from an inner join, which adaptive execution can
+    # split on either side when one browser holds very many orders; cohorts
+    # without a paired order are added back with an anti-join.
+    matched = cohorts.join(
         o, (F.col("user_id") == F.col("o_user"))
-        & (F.col("order_date") >= F.col("acquisition_month").cast("timestamp_ntz")), "left")
+        & (F.col("order_date") >= F.col("acquisition_month").cast("timestamp_ntz")), "inner")
+    unpaired = (cohorts.join(matched.select(F.col("o_user").alias("user_id")).distinct(),
+                             "user_id", "left_anti")
+                .select("user_id", "acquisition_device", "acquisition_month",
+                        F.lit(None).cast("string").alias("o_user"),
+                        F.lit(None).cast("timestamp_ntz").alias("order_date"),
+                        F.lit(None).cast("double").alias("revenue"),
+                        F.lit(None).cast("string").alias("event_id")))
+    paired = matched.select(*unpaired.columns).unionByName(unpaired)
     return (paired.groupBy("acquisition_device", "acquisition_month",
                            calendar_months_between("acquisition_month", "order_date")
                            .alias("months_since_acquisition"))
