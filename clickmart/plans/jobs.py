@@ -422,9 +422,11 @@ def stream_event_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_session_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions maintained from the event stream."""
-    return _partials_job(spark, root, "stream-sessions", events.session_partial,
-                         events.session_merge)
+    """Sessions maintained from the event stream and upserted per micro-batch."""
+    store, ckpt = _stream_paths(spark, "stream-sessions")
+    events.session_rollup_stream(
+        events.read_event_stream(spark, table_path(root, "shop_events")), store, ckpt)
+    return events.latest_sessions(events.read_partials(spark, store))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -3,15 +3,21 @@
 Stateless jobs (flattening, deduplication) write to a Parquet file sink,
 whose commit log makes output exactly-once across stops and restarts.
 
-Aggregating jobs must count every row however late it arrives, so they use
-no watermark. Instead of holding growing aggregation state, each micro-batch
-writes its own *partial* aggregates (counts, sums, minima, per-key first
-values) into a partition named by the batch id, overwriting that partition
-if the batch is replayed after a failure. The current result is the merge of
-all partials, itself an ordinary batch aggregation: every partial is
-mergeable (sums add, minima take the minimum, distinct counts are kept as
-one partial row per counted key), so the merged result equals the batch job
-over all rows, whatever the arrival order.
+The session rollup is a stateful streaming aggregation: the state store
+(checkpointed) holds every session's running values, and each micro-batch
+upserts the sessions it changed into a versioned store.
+
+Hourly revenue and event counts need distinct counts, which streaming
+aggregations do not offer, and must count every row however late it
+arrives, so they use no watermark. Each micro-batch writes its own *partial*
+aggregates (counts, sums, one row per counted key) into a partition named by
+the batch id, overwriting that partition if the batch is replayed after a
+failure. The current result merges all partials in an ordinary batch
+aggregation; every partial is mergeable, so the merged result equals the
+batch job over all rows, whatever the arrival order.
+
+Both stores can be compacted (:func:`compact_partials`): finished batches
+are folded into one pre-merged partition that readers switch to atomically.
 """
 
 from __future__ import annotations
@@ -220,37 +226,57 @@ def event_counts_merge(partials: DataFrame) -> DataFrame:
 
 
 
-def session_partial(batch: DataFrame) -> DataFrame:
-    """Per session: time span, first-event attributes and its key, greatest
-    country and event count of one batch."""
-    e = flatten_events(batch)
-    return (e.groupBy("user_id", "ga_session_id")
-            .agg(F.min("event_timestamp").alias("start"), F.max("event_timestamp").alias("end"),
-                 F.min(F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("e"),
-                                *[F.col(c) for c in FIRST_EVENT_ATTRIBUTES])).alias("first"),
-                 F.max("country").alias("country"), F.count(F.lit(1)).alias("n")))
+SESSION_COLUMNS = ("user_id", "ga_session_id", "session_start_timestamp",
+                   "session_end_timestamp", "device_category", "session_source",
+                   "session_medium", "session_campaign", "landing_page", "country", "event_count")
 
 
-def session_combine(partials: DataFrame) -> DataFrame:
-    return (partials.groupBy("user_id", "ga_session_id")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min("first").alias("first"), F.max("country").alias("country"),
-                 F.sum("n").cast("bigint").alias("n")))
+def session_rollup_stream(stream: DataFrame, store: str, checkpoint: str,
+                          available_now: bool = True):
+    """Maintain sessions from arriving events and upsert the updated ones.
+
+    A streaming aggregation keyed by (browser, session id) keeps each
+    session's running start, end, first-event attributes, greatest country
+    and event count in the checkpointed state store; with no watermark a late
+    event still updates its session. Each micro-batch emits only the sessions
+    it changed (update mode), written as that batch's version under
+    ``store/batch_id=<n>``; a replayed batch rewrites the same version, and
+    :func:`latest_sessions` reads the newest version of every session.
+    """
+    e = flatten_events(stream)
+    agg = (e.groupBy("user_id", "ga_session_id")
+           .agg(F.min("event_timestamp").alias("s"), F.max("event_timestamp").alias("e"),
+                F.min(F.struct(F.col("event_timestamp").alias("t"), F.col("event_id").alias("i"),
+                               *[F.col(c) for c in FIRST_EVENT_ATTRIBUTES])).alias("f"),
+                F.max("country").alias("country"), F.count(F.lit(1)).alias("n")))
+    sessions = agg.select(
+        "user_id", "ga_session_id", F.col("s").alias("session_start_timestamp"),
+        F.col("e").alias("session_end_timestamp"),
+        F.col("f.device_category").alias("device_category"),
+        F.col("f.source").alias("session_source"), F.col("f.medium").alias("session_medium"),
+        F.col("f.campaign_name").alias("session_campaign"),
+        F.col("f.page_location").alias("landing_page"), "country",
+        F.col("n").alias("event_count"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("version", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={batch_id}"))
+
+    w = (sessions.writeStream.outputMode("update").foreachBatch(upsert)
+         .option("checkpointLocation", checkpoint))
+    return _run(w, available_now)
 
 
-def session_merge(partials: DataFrame) -> DataFrame:
-    m = session_combine(partials)
-    return m.select("user_id", "ga_session_id",
-                    F.col("start").alias("session_start_timestamp"),
-                    F.col("end").alias("session_end_timestamp"),
-                    F.col("first.device_category").alias("device_category"),
-                    F.col("first.source").alias("session_source"),
-                    F.col("first.medium").alias("session_medium"),
-                    F.col("first.campaign_name").alias("session_campaign"),
-                    F.col("first.page_location").alias("landing_page"),
-                    "country", F.col("n").cast("bigint").alias("event_count"))
+def latest_sessions_combine(versions: DataFrame) -> DataFrame:
+    """Keep the newest version of each session (a partial of the same shape)."""
+    row = F.struct(*[F.col(c) for c in SESSION_COLUMNS], F.col("version"))
+    return (versions.groupBy("user_id", "ga_session_id")
+            .agg(F.max_by(row, F.col("version")).alias("r")).select("r.*"))
 
 
+def latest_sessions(versions: DataFrame) -> DataFrame:
+    """Current sessions from the upserted versions."""
+    return latest_sessions_combine(versions).select(*SESSION_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) over the raw ``shop_events`` table, for the

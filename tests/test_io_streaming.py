@@ -85,11 +85,12 @@ def test_streams_survive_restart(spark, sf_small, tmp_path):
         src = streaming.read_event_stream(spark, str(incoming), max_files_per_trigger=1)
         streaming.flatten_stream(src, sink, ckpt)
         src = streaming.read_event_stream(spark, str(incoming), max_files_per_trigger=1)
-        streaming.partials_stream(src, streaming.session_partial, store, sckpt)
+        streaming.session_rollup_stream(src, store, sckpt)
         if batch == files[:2]:
-            assert streaming.compact_partials(spark, store, streaming.session_combine) == 1
+            assert streaming.compact_partials(spark, store,
+                                              streaming.latest_sessions_combine) == 1
     assert _same(spark.read.parquet(sink), star.flatten_events(raw))
-    sessions = streaming.session_merge(streaming.read_partials(spark, store))
+    sessions = streaming.latest_sessions(streaming.read_partials(spark, store))
     assert _same(sessions, ShopData(spark, sf_small).sessions)
 
 
