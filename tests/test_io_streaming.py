@@ -94,11 +94,19 @@ def test_streams_survive_restart(spark, sf_small, tmp_path):
     assert _same(sessions, ShopData(spark, sf_small).sessions)
 
 
-def test_stream_dedup_keeps_one_copy(spark, sf_small, tmp_path):
+def test_stream_dedup_keeps_one_copy_across_restarts(spark, sf_small, tmp_path):
     raw = read_events(spark, table_path(sf_small, "shop_events"))
-    src = streaming.read_event_stream(spark, table_path(sf_small, "shop_events"))
+    doubled = raw.unionByName(raw.filter(F.col("event_timestamp") % 2 == 0))
+    staged = str(tmp_path / "staged")
+    files = _split_into_files(spark, doubled, staged, 5)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
     sink, ckpt = str(tmp_path / "dedup"), str(tmp_path / "dedup_ckpt")
-    streaming.dedup_stream(src, sink, ckpt)
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            os.link(os.path.join(staged, f), incoming / f)
+        src = streaming.read_event_stream(spark, str(incoming), max_files_per_trigger=2)
+        streaming.dedup_stream(src, sink, ckpt)
     assert _same(spark.read.parquet(sink), landing.raw_as_json(raw).distinct())
 
 
