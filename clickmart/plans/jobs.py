@@ -480,10 +480,14 @@ def build_marts(spark: SparkSession, root: str, target: str | None = None) -> Da
     return build(spark, ShopData(spark, root).raw, target or scratch_folder(spark, "marts"))
 
 
-def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The declared checks over star, silver and gold tables, one row each."""
+def run_quality_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build and publish star, silver and gold tables, then run the declared
+    checks over the stored tables, one row per check."""
+    from clickmart.plans.marts import build_tables
     from clickmart.plans.suite import quality_suite
-    return quality_suite(ShopData(spark, root))
+    tables = build_tables(spark, ShopData(spark, root).raw,
+                          target or scratch_folder(spark, "suite"))
+    return quality_suite(tables)
 
 
 def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Rebuild silver entities and gold marts in dependency order and publish.
 
-Silver entities are written once under ``target/silver`` and read back, so
-every mart starts from stored tables instead of recomputing sessions and
-orders from raw events (and the lineage of each mart stays short). Each gold
-mart is checked against its contract before it is written under
-``target/gold``; a mart that breaks its contract is not published.
+The nested export is flattened once into a columnar star; silver entities
+are written once under ``target/silver`` and read back, so every mart starts
+from stored tables instead of recomputing sessions and orders from raw
+events (and the lineage of each mart stays short). Each gold mart is checked
+against its contract before it is written under ``target/gold``; a mart that
+breaks its contract is not published.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from clickmart.sources.raw import read_star
 
 SILVER = ("user_sessions", "conversion_events", "user_orders", "acquisition_touchpoints",
           "purchase_touchpoints")
+GOLD = ("conversion_funnel", "funnel_kpis", "first_touch_attribution", "last_touch_attribution",
+        "first_touch_ltv", "campaign_performance", "acquisition_device_cohorts",
+        "user_device_segments", "rfm", "rfm_scoring", "engagement_intensity", "item_interactions")
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -36,13 +40,16 @@ def publish_mart(df: DataFrame, name: str, path: str) -> DataFrame:
     return _store(df, path)
 
 
-def build_marts(spark: SparkSession, raw: DataFrame, target: str,
-                star_root: str | None = None) -> DataFrame:
-    """Build every entity and mart; return (model, row_count) per model.
+def build_tables(spark: SparkSession, raw: DataFrame, target: str,
+                 star_root: str | None = None) -> dict[str, DataFrame]:
+    """Build, store and publish star, silver and gold; return the stored tables.
 
     The flat star is written once under ``target/star`` (or read from
     ``star_root`` when a gated bronze build already wrote it), so the nested
     export is flattened a single time and every mart reads columnar tables.
+    Silver entities are stored under ``target/silver``; each gold mart is
+    checked against its contract and published under ``target/gold``. The
+    returned DataFrames read the stored tables.
     """
     t = target.rstrip("/")
     if star_root is None:
@@ -52,37 +59,40 @@ def build_marts(spark: SparkSession, raw: DataFrame, target: str,
     tables = read_star(spark, star_root)
     events, users = tables["events"], tables["users"]
     items, item_dim = tables["event_items"], tables["items"]
-    purchase_items = items
-    silver: dict[str, DataFrame] = {}
-    silver["user_sessions"] = _store(entities.user_sessions(events), f"{t}/silver/user_sessions")
-    rollup = entities.purchase_rollup(events, purchase_items)
-    silver["conversion_events"] = _store(entities.conversion_events(events, purchase_items, rollup),
-                                         f"{t}/silver/conversion_events")
-    silver["user_orders"] = _store(entities.user_orders(events, purchase_items, rollup),
-                                   f"{t}/silver/user_orders")
-    s, c, o = silver["user_sessions"], silver["conversion_events"], silver["user_orders"]
-    silver["acquisition_touchpoints"] = _store(entities.acquisition_touchpoints(s),
-                                               f"{t}/silver/acquisition_touchpoints")
-    silver["purchase_touchpoints"] = _store(entities.purchase_touchpoints(c, s),
-                                            f"{t}/silver/purchase_touchpoints")
-    p = silver["purchase_touchpoints"]
-    gold: dict[str, DataFrame] = {}
-
-    def pub(name: str, df: DataFrame) -> DataFrame:
-        gold[name] = publish_mart(df, name, f"{t}/gold/{name}")
-        return gold[name]
-
-    pub("conversion_funnel", funnels.conversion_funnel(events))
-    pub("funnel_kpis", funnels.funnel_kpis(events))
-    pub("first_touch_attribution", attribution.first_touch_attribution(p, c))
-    pub("last_touch_attribution", attribution.last_touch_attribution(p, c))
-    pub("first_touch_ltv", channels.first_touch_ltv(silver["acquisition_touchpoints"], c))
-    pub("campaign_performance", channels.campaign_performance(s, c))
-    pub("acquisition_device_cohorts", segments.acquisition_device_cohorts(s, o))
-    pub("user_device_segments", segments.user_device_segments(o))
-    rfm = pub("rfm", segments.rfm(o))
-    pub("rfm_scoring", segments.rfm_scoring(rfm))
-    pub("engagement_intensity", features.engagement_intensity(users, s, events))
-    pub("item_interactions", features.item_interactions(users, events, items, item_dim))
-    rows = [(name, df.count()) for name, df in {**silver, **gold}.items()]
+    out: dict[str, DataFrame] = dict(tables)
+
+    def silver(name: str, df: DataFrame) -> DataFrame:
+        out[name] = _store(df, f"{t}/silver/{name}")
+        return out[name]
+
+    def gold(name: str, df: DataFrame) -> DataFrame:
+        out[name] = publish_mart(df, name, f"{t}/gold/{name}")
+        return out[name]
+
+    s = silver("user_sessions", entities.user_sessions(events))
+    rollup = entities.purchase_rollup(events, items)
+    c = silver("conversion_events", entities.conversion_events(events, items, rollup))
+    o = silver("user_orders", entities.user_orders(events, items, rollup))
+    a = silver("acquisition_touchpoints", entities.acquisition_touchpoints(s))
+    p = silver("purchase_touchpoints", entities.purchase_touchpoints(c, s))
+    gold("conversion_funnel", funnels.conversion_funnel(events))
+    gold("funnel_kpis", funnels.funnel_kpis(events))
+    gold("first_touch_attribution", attribution.first_touch_attribution(p, c))
+    gold("last_touch_attribution", attribution.last_touch_attribution(p, c))
+    gold("first_touch_ltv", channels.first_touch_ltv(a, c))
+    gold("campaign_performance", channels.campaign_performance(s, c))
+    gold("acquisition_device_cohorts", segments.acquisition_device_cohorts(s, o))
+    gold("user_device_segments", segments.user_device_segments(o))
+    rfm = gold("rfm", segments.rfm(o))
+    gold("rfm_scoring", segments.rfm_scoring(rfm))
+    gold("engagement_intensity", features.engagement_intensity(users, s, events))
+    gold("item_interactions", features.item_interactions(users, events, items, item_dim))
+    return out
+
+
+def build_marts(spark: SparkSession, raw: DataFrame, target: str,
+                star_root: str | None = None) -> DataFrame:
+    """Build every entity and mart; return (model, row_count) per model."""
+    tables = build_tables(spark, raw, target, star_root)
+    rows = [(name, tables[name].count()) for name in SILVER + GOLD]
     return spark.createDataFrame(rows, "model string, row_count bigint")

@@ -1,7 +1,9 @@
 """The declared test suite over star, silver and gold tables.
 
 One row per check: its name, table, severity, violation count and status
-('pass', or the severity when violated). All checks run as one Spark job.
+('pass', or the severity when violated). The checks read stored tables (the
+star, silver entities and published marts of a mart build), so the suite is
+one Spark job over columnar tables, not a recomputation of every mart.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.operators import attribution, channels, features, funnels, quality, segments
+from clickmart.operators import quality
 from clickmart.operators.quality import (
     check_accepted_values,
     check_expression,
@@ -18,32 +20,28 @@ from clickmart.operators.quality import (
     check_relationship,
     check_unique,
 )
-from clickmart.plans.data import ShopData
 
 E, W = "error", "warn"
 
 
-def quality_suite(d: ShopData) -> DataFrame:
-    s, c, o, a, p = d.sessions, d.conversions, d.orders, d.acquisition, d.touchpoints
-    funnel = funnels.conversion_funnel(d.events)
-    kpis = funnels.funnel_kpis(d.events)
-    first = attribution.first_touch_attribution(p, c)
-    last = attribution.last_touch_attribution(p, c)
-    ltv = channels.first_touch_ltv(a, c)
-    camp = channels.campaign_performance(s, c)
-    cohorts = segments.acquisition_device_cohorts(s, o)
-    devices = segments.user_device_segments(o)
-    rfm = segments.rfm(o)
-    scoring = segments.rfm_scoring(rfm)
-    engagement = features.engagement_intensity(d.users, s, d.events)
-    interest = features.item_interactions(d.users, d.events, d.items, d.item_dim)
+def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
+    """Run the declared checks over built tables (as ``build_tables`` returns)."""
+    users, events, item_dim = t["users"], t["events"], t["items"]
+    s, c, o = t["user_sessions"], t["conversion_events"], t["user_orders"]
+    a, p = t["acquisition_touchpoints"], t["purchase_touchpoints"]
+    funnel, kpis = t["conversion_funnel"], t["funnel_kpis"]
+    first, last = t["first_touch_attribution"], t["last_touch_attribution"]
+    ltv, camp = t["first_touch_ltv"], t["campaign_performance"]
+    cohorts, devices = t["acquisition_device_cohorts"], t["user_device_segments"]
+    rfm, scoring = t["rfm"], t["rfm_scoring"]
+    engagement, interest = t["engagement_intensity"], t["item_interactions"]
     lb = F.make_dt_interval(F.lit(29))
     checks = [
-        ("users_user_id_not_null", "users", E, check_not_null(d.users, "user_id")),
-        ("users_user_id_unique", "users", E, check_unique(d.users, ["user_id"])),
-        ("events_event_id_not_null", "events", E, check_not_null(d.events, "event_id")),
-        ("events_event_id_unique", "events", W, check_unique(d.events, ["event_id"])),
-        ("items_item_id_unique", "items", E, check_unique(d.item_dim, ["item_id"])),
+        ("users_user_id_not_null", "users", E, check_not_null(users, "user_id")),
+        ("users_user_id_unique", "users", E, check_unique(users, ["user_id"])),
+        ("events_event_id_not_null", "events", E, check_not_null(events, "event_id")),
+        ("events_event_id_unique", "events", W, check_unique(events, ["event_id"])),
+        ("items_item_id_unique", "items", E, check_unique(item_dim, ["item_id"])),
         ("sessions_grain", "user_sessions", E,
          quality.check_unique(s, ["user_id", "ga_session_id"], skip_nulls=False)),
         ("sessions_end_after_start", "user_sessions", E,
@@ -51,12 +49,12 @@ def quality_suite(d: ShopData) -> DataFrame:
         ("sessions_have_events", "user_sessions", E, check_expression(s, F.col("event_count") >= 1)),
         ("sessions_device_values", "user_sessions", W,
          check_accepted_values(s, "device_category", quality.DEVICE_CATEGORIES)),
-        ("sessions_user_known", "user_sessions", E, check_relationship(s, "user_id", d.users, "user_id")),
+        ("sessions_user_known", "user_sessions", E, check_relationship(s, "user_id", users, "user_id")),
         ("conversions_grain", "conversion_events", W, quality.check_purchase_grain(c)),
         ("conversions_revenue_non_negative", "conversion_events", E,
          check_expression(c, F.col("purchase_revenue") >= 0)),
         ("conversions_event_known", "conversion_events", E,
-         check_relationship(c, "purchase_id", d.events, "event_id")),
+         check_relationship(c, "purchase_id", events, "event_id")),
         ("orders_event_id_unique", "user_orders", E, check_unique(o, ["event_id"])),
         ("orders_units_at_least_one", "user_orders", E, check_expression(o, F.col("total_items") >= 1)),
         ("orders_products_within_units", "user_orders", E,
