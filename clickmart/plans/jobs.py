@@ -348,7 +348,7 @@ def land_event_exports(spark: SparkSession, root: str, start: str | None = None,
     """
     target = target or scratch_folder(spark, "landed")
     raw = read_events(spark, table_path(root, "shop_events"), start, end)
-    landing.land_batches(spark, raw, target)
+    landing.land_batches(spark, raw, target, profile_root=f"{target}_profiles")
     return landing.raw_as_json(landing.read_landed(spark, target))
 
 

@@ -138,3 +138,11 @@ def test_export_to_warehouse_through_a_connector_format(spark, sf_small, tmp_pat
     assert written == ["users", "last_touch_attribution"]
     for name, df in tables.items():
         assert _same(spark.read.parquet(str(tmp_path / name)), df)
+
+
+def test_landing_profiles_each_batch(spark, sf_small, tmp_path):
+    raw = read_events(spark, table_path(sf_small, "shop_events"))
+    target, profiles = str(tmp_path / "landed"), str(tmp_path / "profiles")
+    landing.land_batches(spark, raw, target, profile_root=profiles)
+    got = spark.read.parquet(profiles).select(*star.profile_events(raw).columns)
+    assert _same(got, star.profile_events(raw))
