@@ -30,19 +30,27 @@ def _held_out(user: str = "user_id", folds: int = 5):
 
 
 def propensity_features(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Per-user behaviour before ``cutoff``: counts, recency, activity spread."""
+    """Per-user behaviour before ``cutoff``: counts, recency, activity spread.
+
+    Events are first reduced to one row per (user, session, day), so the
+    distinct session and day counts expand only those tuples, not events.
+    """
     before = events.filter(F.col("user_id").isNotNull()
                            & (F.col("event_timestamp") < ntz_literal(cutoff)))
     days_before = F.datediff(F.lit(cutoff.date()), F.to_date("event_timestamp"))
-    aggs = [F.count_if(F.col("event_name") == F.lit(n)).alias(f"n_{n}") for n in PROPENSITY_EVENTS]
-    aggs += [F.count(F.lit(1)).alias("n_events"),
-             F.count_distinct("ga_session_id").alias("n_sessions"),
-             F.count_distinct(F.to_date("event_timestamp")).alias("n_days"),
-             F.min(days_before).alias("recency_days"),
-             F.max(days_before).alias("tenure_days"),
-             F.count_if(days_before <= 7).alias("n_last_7d"),
-             F.count_if(days_before <= 30).alias("n_last_30d")]
-    return before.groupBy("user_id").agg(*aggs)
+    per_day = (before.groupBy("user_id", "ga_session_id", days_before.alias("d"))
+               .agg(*[F.count_if(F.col("event_name") == F.lit(n)).alias(f"n_{n}")
+                      for n in PROPENSITY_EVENTS],
+                    F.count(F.lit(1)).alias("n_events")))
+    counts = ["n_events"] + [f"n_{n}" for n in PROPENSITY_EVENTS]
+    return per_day.groupBy("user_id").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.count_distinct("ga_session_id").alias("n_sessions"),
+        F.count_distinct("d").alias("n_days"),
+        F.min("d").alias("recency_days"),
+        F.max("d").alias("tenure_days"),
+        F.sum(F.when(F.col("d") <= 7, F.col("n_events")).otherwise(0)).alias("n_last_7d"),
+        F.sum(F.when(F.col("d") <= 30, F.col("n_events")).otherwise(0)).alias("n_last_30d"))
 
 
 def purchase_propensity(events: DataFrame, horizon_days: int = 7) -> DataFrame:
