@@ -44,6 +44,11 @@ def check_unique(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) ->
             .filter(F.col("occurrences") > 1))
 
 
+def check_grain(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Repeated values of a declared grain; NULLs group together."""
+    return check_unique(df, cols, skip_nulls=False)
+
+
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str,
                        skip_nulls: bool = True) -> DataFrame:
     """Child rows whose key matches no parent row."""
@@ -82,12 +87,12 @@ def check_event_id_unique(raw: DataFrame) -> DataFrame:
 
 
 def check_purchase_grain(conversions: DataFrame) -> DataFrame:
-    return check_unique(conversions, ["purchase_id", "user_id", "ga_session_id"], skip_nulls=False)
+    return check_grain(conversions, ["purchase_id", "user_id", "ga_session_id"])
 
 
 def check_touchpoint_grain(touchpoints: DataFrame) -> DataFrame:
-    return check_unique(touchpoints, ["purchase_id", "touchpoint_timestamp", "touchpoint_source",
-                                      "touchpoint_medium"], skip_nulls=False)
+    return check_grain(touchpoints, ["purchase_id", "touchpoint_timestamp", "touchpoint_source",
+                                     "touchpoint_medium"])
 
 
 def check_purchase_event_links(conversions: DataFrame, orders: DataFrame,

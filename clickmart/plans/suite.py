@@ -42,8 +42,7 @@ def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
         ("events_event_id_not_null", "events", E, check_not_null(events, "event_id")),
         ("events_event_id_unique", "events", W, check_unique(events, ["event_id"])),
         ("items_item_id_unique", "items", E, check_unique(item_dim, ["item_id"])),
-        ("sessions_grain", "user_sessions", E,
-         quality.check_unique(s, ["user_id", "ga_session_id"], skip_nulls=False)),
+        ("sessions_grain", "user_sessions", E, quality.check_grain(s, ["user_id", "ga_session_id"])),
         ("sessions_end_after_start", "user_sessions", E,
          check_expression(s, F.col("session_end_timestamp") >= F.col("session_start_timestamp"))),
         ("sessions_have_events", "user_sessions", E, check_expression(s, F.col("event_count") >= 1)),
