@@ -500,3 +500,9 @@ def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
     """Rows dropped, added and channel fixes per re-delivered shard."""
     return quality.redelivery_diff(ShopData(spark, root).raw,
                                    read_events(spark, table_path(root, "event_redeliveries")))
+
+
+def checkout_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout sessions without a purchase, and their cart value, by channel and device."""
+    d = ShopData(spark, root)
+    return funnels.checkout_abandonment(d.raw, d.sessions)
