@@ -35,6 +35,7 @@ class ShopData:
         d.__dict__.update(events=tables["events"], items=tables["event_items"],
                           users=tables["users"], item_dim=tables["items"])
         d.__dict__["purchase_items"] = d.__dict__["items"]
+        d.__dict__["named_items"] = d.__dict__["items"]
         d._purchase_items_filtered = False
         return d
 

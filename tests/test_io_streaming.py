@@ -146,3 +146,23 @@ def test_landing_profiles_each_batch(spark, sf_small, tmp_path):
     landing.land_batches(spark, raw, target, profile_root=profiles)
     got = spark.read.parquet(profiles).select(*star.profile_events(raw).columns)
     assert _same(got, star.profile_events(raw))
+
+
+def test_marts_over_a_stored_star_equal_marts_over_raw(spark, sf_small, tmp_path):
+    from clickmart.operators import attribution, features
+    from clickmart.plans.bronze import star_tables
+    raw_data = ShopData(spark, sf_small)
+    root = str(tmp_path / "star")
+    for name, df in star_tables(raw_data.raw).items():
+        df.write.parquet(f"{root}/{name}")
+    stored = ShopData.from_star(spark, root, sf_small)
+    for d_a, d_b in [(raw_data, stored)]:
+        pairs = [
+            (attribution.last_touch_attribution(d_a.touchpoints, d_a.conversions),
+             attribution.last_touch_attribution(d_b.touchpoints, d_b.conversions)),
+            (features.item_interactions(d_a.users, d_a.events, d_a.named_items, d_a.item_dim),
+             features.item_interactions(d_b.users, d_b.events, d_b.named_items, d_b.item_dim)),
+            (d_a.orders, d_b.orders),
+        ]
+        for a, b in pairs:
+            assert _same(a, b)
