@@ -168,13 +168,13 @@ def rfm_scoring(rfm_df: DataFrame, best_is_five: bool = False) -> DataFrame:
     """
     u = F.col("user_id")
     if best_is_five:
-        orders = {"r_score": [F.col("recency").desc_nulls_first(), u.desc_nulls_first()],
-                  "f_score": [F.col("frequency").asc_nulls_last(), u.desc_nulls_first()],
-                  "m_score": [F.col("monetary").asc_nulls_last(), u.desc_nulls_first()]}
+        orders = {"r_score": [F.col("recency").desc_nulls_last(), u.desc_nulls_last()],
+                  "f_score": [F.col("frequency").asc_nulls_last(), u.desc_nulls_last()],
+                  "m_score": [F.col("monetary").asc_nulls_last(), u.desc_nulls_last()]}
     else:
         orders = {"r_score": [F.col("recency").asc_nulls_last(), u.asc_nulls_last()],
-                  "f_score": [F.col("frequency").desc_nulls_first(), u.asc_nulls_last()],
-                  "m_score": [F.col("monetary").desc_nulls_first(), u.asc_nulls_last()]}
+                  "f_score": [F.col("frequency").desc_nulls_last(), u.asc_nulls_last()],
+                  "m_score": [F.col("monetary").desc_nulls_last(), u.asc_nulls_last()]}
     scored = rfm_df
     for name, order in orders.items():
         scored = exact_ntile(scored, 5, order, name)
@@ -266,7 +266,7 @@ def _segment_sql() -> str:
 
 def _rfm_scoring_sql(best_is_five: bool) -> str:
     if best_is_five:
-        r, f, m, u = "recency DESC", "frequency ASC", "monetary ASC", "user_id DESC NULLS FIRST"
+        r, f, m, u = "recency DESC", "frequency ASC", "monetary ASC", "user_id DESC NULLS LAST"
     else:
         r, f, m, u = "recency ASC", "frequency DESC", "monetary DESC", "user_id ASC NULLS LAST"
     return with_views(f"""
