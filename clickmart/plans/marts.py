@@ -10,6 +10,8 @@ breaks its contract is not published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.operators import attribution, channels, entities, features, funnels, quality
@@ -31,13 +33,37 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish_mart(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Enforce the mart's contract, then replace its published table."""
-    violations = quality.enforce_contract(df, MART_CONTRACTS[name]).collect()
+def _delete_own(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def publish_mart(df: DataFrame, name: str, path: str, staging: str | None = None) -> DataFrame:
+    """Check the mart against its contract, then replace its published table.
+
+    Column names and types are checked on the plan before anything runs.
+    With ``staging`` the mart is computed once into that new folder, its
+    NULL and uniqueness rules are checked on the stored rows, and the
+    published table is written from them; the staging copy is removed
+    afterwards. A mart that breaks its contract is never published.
+    """
+    spark = df.sparkSession
+    contract = MART_CONTRACTS[name]
+    shape_only = quality.MartContract(columns=contract.columns)
+    shape = quality.enforce_contract(df, shape_only).collect()
+    if shape:
+        raise GateError(f"mart {name} breaks its contract: "
+                        + "; ".join(f"{v.kind} {v.column_name} {v.detail}" for v in shape))
+    source = _store(df, staging) if staging else df
+    violations = quality.enforce_contract(source, contract).collect()
     if violations:
         raise GateError(f"mart {name} breaks its contract: "
                         + "; ".join(f"{v.kind} {v.column_name} {v.detail}" for v in violations))
-    return _store(df, path)
+    published = _store(source, path)
+    if staging:
+        _delete_own(spark, staging)
+    return published
 
 
 def build_tables(spark: SparkSession, raw: DataFrame, target: str,
@@ -65,8 +91,10 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
         out[name] = _store(df, f"{t}/silver/{name}")
         return out[name]
 
+    staging = f"{t}/_staging-{uuid.uuid4().hex}"
+
     def gold(name: str, df: DataFrame) -> DataFrame:
-        out[name] = publish_mart(df, name, f"{t}/gold/{name}")
+        out[name] = publish_mart(df, name, f"{t}/gold/{name}", f"{staging}/{name}")
         return out[name]
 
     s = silver("user_sessions", entities.user_sessions(events))
@@ -87,6 +115,7 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
     gold("rfm_scoring", segments.rfm_scoring(rfm))
     gold("engagement_intensity", features.engagement_intensity(users, s, events))
     gold("item_interactions", features.item_interactions(users, events, items, item_dim))
+    _delete_own(spark, staging)
     return out
 
 
