@@ -11,6 +11,7 @@ breaks its contract is not published.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,7 +68,7 @@ def publish_mart(df: DataFrame, name: str, path: str, staging: str | None = None
 
 
 def build_tables(spark: SparkSession, raw: DataFrame, target: str,
-                 star_root: str | None = None) -> dict[str, DataFrame]:
+                 star_root: str | None = None, parallelism: int = 4) -> dict[str, DataFrame]:
     """Build, store and publish star, silver and gold; return the stored tables.
 
     The flat star is written once under ``target/star`` (or read from
@@ -94,8 +95,11 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
     staging = f"{t}/_staging-{uuid.uuid4().hex}"
 
     def gold(name: str, df: DataFrame) -> DataFrame:
-        out[name] = publish_mart(df, name, f"{t}/gold/{name}", f"{staging}/{name}")
-        return out[name]
+        return publish_mart(df, name, f"{t}/gold/{name}", f"{staging}/{name}")
+
+    def rfm_pair() -> dict[str, DataFrame]:
+        rfm = gold("rfm", segments.rfm(o))
+        return {"rfm": rfm, "rfm_scoring": gold("rfm_scoring", segments.rfm_scoring(rfm))}
 
     s = silver("user_sessions", entities.user_sessions(events))
     rollup = entities.purchase_rollup(events, items)
@@ -103,18 +107,27 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
     o = silver("user_orders", entities.user_orders(events, items, rollup))
     a = silver("acquisition_touchpoints", entities.acquisition_touchpoints(s))
     p = silver("purchase_touchpoints", entities.purchase_touchpoints(c, s))
-    gold("conversion_funnel", funnels.conversion_funnel(events))
-    gold("funnel_kpis", funnels.funnel_kpis(events))
-    gold("first_touch_attribution", attribution.first_touch_attribution(p, c))
-    gold("last_touch_attribution", attribution.last_touch_attribution(p, c))
-    gold("first_touch_ltv", channels.first_touch_ltv(a, c))
-    gold("campaign_performance", channels.campaign_performance(s, c))
-    gold("acquisition_device_cohorts", segments.acquisition_device_cohorts(s, o))
-    gold("user_device_segments", segments.user_device_segments(o))
-    rfm = gold("rfm", segments.rfm(o))
-    gold("rfm_scoring", segments.rfm_scoring(rfm))
-    gold("engagement_intensity", features.engagement_intensity(users, s, events))
-    gold("item_interactions", features.item_interactions(users, events, items, item_dim))
+
+    # Independent marts are published concurrently: each is its own Spark
+    # job, and the scheduler interleaves their stages across the cluster.
+    work = {
+        "conversion_funnel": lambda: funnels.conversion_funnel(events),
+        "funnel_kpis": lambda: funnels.funnel_kpis(events),
+        "first_touch_attribution": lambda: attribution.first_touch_attribution(p, c),
+        "last_touch_attribution": lambda: attribution.last_touch_attribution(p, c),
+        "first_touch_ltv": lambda: channels.first_touch_ltv(a, c),
+        "campaign_performance": lambda: channels.campaign_performance(s, c),
+        "acquisition_device_cohorts": lambda: segments.acquisition_device_cohorts(s, o),
+        "user_device_segments": lambda: segments.user_device_segments(o),
+        "engagement_intensity": lambda: features.engagement_intensity(users, s, events),
+        "item_interactions": lambda: features.item_interactions(users, events, items, item_dim),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(lambda n=name, f=f: gold(n, f())) for name, f in work.items()}
+        pair = pool.submit(rfm_pair)
+        for name, fut in futures.items():
+            out[name] = fut.result()
+        out.update(pair.result())
     _delete_own(spark, staging)
     return out
 
