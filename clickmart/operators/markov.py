@@ -1,7 +1,8 @@
 """Data-driven multi-touch attribution with a first-order Markov model.
 
 Each browser's journey is its sessions' normalised channels in start order,
-ending in ``conversion`` if the browser ever purchased, else ``null``.
+ending in ``conversion`` at its first purchase (later sessions are not part
+of the journey), or in ``null`` for browsers that never purchased.
 Transition counts between states are aggregated on the cluster; the model
 is then a small matrix over channels (its size depends on the number of
 channels, not on rows). A channel's removal effect is the relative drop in
@@ -23,11 +24,20 @@ START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
 def journey_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Counts of (from_state, to_state) over all browser journeys."""
-    s = sessions.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "session_start_timestamp", "ga_session_id",
-        F.concat_ws(" / ", normalize_channel("session_source"),
-                    normalize_channel("session_medium")).alias("state"))
+    """Counts of (from_state, to_state) over all browser journeys.
+
+    A buyer's journey ends at its first purchase: only sessions that started
+    at or before it take part, followed by ``conversion``.
+    """
+    first_buy = (conversions.filter(F.col("user_id").isNotNull())
+                 .groupBy("user_id").agg(F.min("purchase_timestamp").alias("first_buy")))
+    s = (sessions.filter(F.col("user_id").isNotNull())
+         .join(first_buy, "user_id", "left")
+         .filter(F.col("first_buy").isNull()
+                 | (F.col("session_start_timestamp") <= F.col("first_buy")))
+         .select("user_id", "session_start_timestamp", "ga_session_id",
+                 F.concat_ws(" / ", normalize_channel("session_source"),
+                             normalize_channel("session_medium")).alias("state")))
     steps = with_previous(s, "user_id", "session_start_timestamp", "ga_session_id", ["state"]) \
         .select("user_id", F.coalesce("prev_state", F.lit(START)).alias("from_state"),
                 F.col("state").alias("to_state"))

@@ -56,8 +56,9 @@ def test_markov_removal_effects_match_power_iteration(spark):
                 "d": ["m/email", "g/cpc", "g/cpc"], "e": ["s/social"]}
     buyers = {"a", "c", "d"}
     sessions = _sessions(spark, journeys)
-    conv = spark.createDataFrame([(u, 10.0) for u in sorted(buyers)],
-                                 "user_id string, purchase_revenue double")
+    conv = spark.createDataFrame([(u, T + dt.timedelta(days=10), 10.0) for u in sorted(buyers)],
+                                 "user_id string, purchase_timestamp timestamp_ntz, "
+                                 "purchase_revenue double")
     got = {(r.source, r.medium): r for r in
            markov.markov_channel_attribution(spark, sessions, conv).collect()}
     base = _brute_force(journeys, buyers)
@@ -105,3 +106,13 @@ def test_propensity_ranks_carting_users_higher(spark):
     pos, neg = labels[h.index].sum(), (1 - labels[h.index]).sum()
     auc = (ranks[labels[h.index] == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
     assert auc > 0.8
+
+
+def test_markov_journey_stops_at_first_purchase(spark):
+    sessions = _sessions(spark, {"a": ["g/cpc", "m/email"]})
+    conv = spark.createDataFrame([("a", T + dt.timedelta(hours=1), 5.0)],
+                                 "user_id string, purchase_timestamp timestamp_ntz, "
+                                 "purchase_revenue double")
+    got = {(r.from_state, r.to_state): r.n
+           for r in markov.journey_transitions(sessions, conv).collect()}
+    assert got == {("(start)", "g / cpc"): 1, ("g / cpc", "(conversion)"): 1}
