@@ -26,11 +26,13 @@ from clickmart.operators import (
     segments,
     star,
 )
+from clickmart.operators import entities
+from clickmart.plans import bronze, marts, suite
 from clickmart.plans.data import ShopData
 from clickmart.session import checkpoint_dir
 from clickmart.sources import landing, sinks
-from clickmart.streaming import events
 from clickmart.sources.raw import RAW_EVENT_SCHEMA, read_events, table_path
+from clickmart.streaming import events
 
 
 def flatten_events(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +87,8 @@ def acquisition_touchpoints(spark: SparkSession, root: str) -> DataFrame:
 
 def acquisition_touchpoints_earliest(spark: SparkSession, root: str) -> DataFrame:
     """Channel of each browser's earliest session, direct or not."""
-    from clickmart.operators.entities import acquisition_touchpoints as acq
-    return acq(ShopData(spark, root).sessions, prefer_non_direct=False)
+    return entities.acquisition_touchpoints(ShopData(spark, root).sessions,
+                                            prefer_non_direct=False)
 
 
 def purchase_touchpoints(spark: SparkSession, root: str) -> DataFrame:
@@ -469,25 +471,22 @@ def customer_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def build_bronze_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Gate the star tables and write those whose gates pass; the gate report."""
-    from clickmart.plans.bronze import build_bronze_star as build
-    return build(spark, ShopData(spark, root).raw, target or scratch_folder(spark, "star"),
-                 strict=False)
+    return bronze.build_bronze_star(spark, ShopData(spark, root).raw,
+                                    target or scratch_folder(spark, "star"), strict=False)
 
 
 def build_marts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Rebuild and publish every entity and mart; rows per model."""
-    from clickmart.plans.marts import build_marts as build
-    return build(spark, ShopData(spark, root).raw, target or scratch_folder(spark, "marts"))
+    return marts.build_marts(spark, ShopData(spark, root).raw,
+                             target or scratch_folder(spark, "marts"))
 
 
 def run_quality_suite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Build and publish star, silver and gold tables, then run the declared
     checks over the stored tables, one row per check."""
-    from clickmart.plans.marts import build_tables
-    from clickmart.plans.suite import quality_suite
-    tables = build_tables(spark, ShopData(spark, root).raw,
+    tables = marts.build_tables(spark, ShopData(spark, root).raw,
                           target or scratch_folder(spark, "suite"))
-    return quality_suite(tables)
+    return suite.quality_suite(tables)
 
 
 def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
