@@ -57,13 +57,16 @@ def acquisition_device_cohorts(sessions: DataFrame, orders: DataFrame) -> DataFr
                        .alias("acquisition_month")))
     o = orders.select(F.col("user_id").alias("o_user"), "order_date", "revenue", "event_id")
     # Paired entries come from an inner join, which adaptive execution can
-    # split on either side when one browser holds very many orders; cohorts
-    # without a paired order are added back with an anti-join.
+    # split on either side when one browser holds very many orders. A cohort
+    # is unpaired exactly when its browser's latest order (one row per
+    # browser, aggregated partially) is missing or before the cohort month.
+    month_start = F.col("acquisition_month").cast("timestamp_ntz")
     matched = cohorts.join(
-        o, (F.col("user_id") == F.col("o_user"))
-        & (F.col("order_date") >= F.col("acquisition_month").cast("timestamp_ntz")), "inner")
-    unpaired = (cohorts.join(matched.select(F.col("o_user").alias("user_id")).distinct(),
-                             "user_id", "left_anti")
+        o, (F.col("user_id") == F.col("o_user")) & (F.col("order_date") >= month_start), "inner")
+    latest = (orders.filter(F.col("user_id").isNotNull())
+              .groupBy("user_id").agg(F.max("order_date").alias("latest_order")))
+    unpaired = (cohorts.join(latest, "user_id", "left")
+                .filter(F.col("latest_order").isNull() | (F.col("latest_order") < month_start))
                 .select("user_id", "acquisition_device", "acquisition_month",
                         F.lit(None).cast("string").alias("o_user"),
                         F.lit(None).cast("timestamp_ntz").alias("order_date"),
