@@ -184,3 +184,28 @@ def test_checks_fire_on_corrupted_rows(spark):
                                        f"{c} int" for c in quality.FUNNEL_STEPS))
     bad = sorted((r.rule, r.source) for r in quality.check_funnel_monotonic(funnel).collect())
     assert bad == [("funnel_logic_valid", "a"), ("has_data", "c")]
+
+
+def test_schema_drift_reports_deepest_paths():
+    from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+    from clickmart.sources.raw import RAW_EVENT_SCHEMA
+
+    def swap(struct, name, new):
+        return StructType([new if f.name == name else f for f in struct.fields])
+
+    items = RAW_EVENT_SCHEMA["items"].dataType.elementType
+    device = RAW_EVENT_SCHEMA["device"].dataType
+    web = device["web_info"].dataType
+    geo = RAW_EVENT_SCHEMA["geo"].dataType
+    actual = swap(RAW_EVENT_SCHEMA, "items", StructField("items", ArrayType(
+        swap(items, "price", StructField("price", StringType())))))
+    wider_web = StructType(web.fields + [StructField("extra", StringType())])
+    new_device = swap(device, "web_info", StructField("web_info", wider_web))
+    actual = swap(actual, "device", StructField("device", new_device))
+    actual = swap(actual, "geo", StructField("geo", StructType(
+        [f for f in geo.fields if f.name != "city"])))
+    got = sorted(quality.schema_drift(actual, RAW_EVENT_SCHEMA))
+    assert got == [("device.web_info.extra", "added", None, "string"),
+                   ("geo.city", "missing", "string", None),
+                   ("items.price", "retyped", "double", "string")]
