@@ -31,6 +31,7 @@ def assert_no_rows(df: DataFrame, name: str, show: int = 5) -> None:
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is NULL."""
     return df.filter(F.col(col).isNull())
 
 
@@ -59,6 +60,7 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str,
 
 
 def check_accepted_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
+    """Rows whose ``col`` lies outside ``values``; NULL passes."""
     return df.filter(F.col(col).isNotNull() & ~F.col(col).isin(*values))
 
 
@@ -68,6 +70,7 @@ def check_expression(df: DataFrame, rule: Column) -> DataFrame:
 
 
 def check_not_blank(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is empty after trimming spaces; NULL passes."""
     return df.filter(F.trim(F.col(col)) == F.lit(""))
 
 
@@ -87,10 +90,12 @@ def check_event_id_unique(raw: DataFrame) -> DataFrame:
 
 
 def check_purchase_grain(conversions: DataFrame) -> DataFrame:
+    """Repeated (purchase, browser, session) rows among conversions."""
     return check_grain(conversions, ["purchase_id", "user_id", "ga_session_id"])
 
 
 def check_touchpoint_grain(touchpoints: DataFrame) -> DataFrame:
+    """Repeated (purchase, touch time, source, medium) touchpoints."""
     return check_grain(touchpoints, ["purchase_id", "touchpoint_timestamp", "touchpoint_source",
                                      "touchpoint_medium"])
 
@@ -120,6 +125,7 @@ DEVICE_CATEGORIES = ("desktop", "mobile", "tablet")
 
 
 def check_device_values(sessions: DataFrame) -> DataFrame:
+    """Sessions whose device is not desktop, mobile or tablet; NULL passes."""
     return check_accepted_values(sessions, "device_category", DEVICE_CATEGORIES) \
         .select("user_id", "ga_session_id", "device_category")
 

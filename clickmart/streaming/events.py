@@ -193,12 +193,14 @@ def hourly_revenue_partial(batch: DataFrame) -> DataFrame:
 
 
 def hourly_revenue_combine(partials: DataFrame) -> DataFrame:
+    """Merge hourly partials into partials of the same shape."""
     return (partials.groupBy("window_start", "buyer")
             .agg(F.sum("purchases").cast("bigint").alias("purchases"),
                  F.sum("revenue").cast("decimal(38,6)").alias("revenue")))
 
 
 def hourly_revenue_merge(partials: DataFrame) -> DataFrame:
+    """Purchases, revenue and distinct buyers per event hour."""
     return (hourly_revenue_combine(partials)
             .groupBy("window_start")
             .agg(F.sum("purchases").cast("bigint").alias("purchases"),
@@ -213,11 +215,13 @@ def event_counts_partial(batch: DataFrame) -> DataFrame:
 
 
 def event_counts_combine(partials: DataFrame) -> DataFrame:
+    """Merge event-count partials into partials of the same shape."""
     return (partials.groupBy("event_date", "event_name", "browser")
             .agg(F.sum("events").cast("bigint").alias("events")))
 
 
 def event_counts_merge(partials: DataFrame) -> DataFrame:
+    """Events and distinct browsers per shard date and event name."""
     return (event_counts_combine(partials)
             .groupBy("event_date", "event_name")
             .agg(F.sum("events").cast("bigint").alias("events"),
