@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.functions import DIRECT_MEDIUMS, money, normalize_channel
+from clickmart.functions import (
+    DIRECT_MEDIUMS,
+    event_id,
+    money,
+    normalize_channel,
+    param_from_array,
+    shard_to_date,
+)
 from clickmart.functions.sqltext import money as money_sql
 from clickmart.functions.sqltext import normalized, with_views
 from clickmart.operators.star import EXPLODE_EVENT_ITEMS_SQL, FLATTEN_EVENTS_SQL
@@ -79,6 +86,37 @@ def purchase_rollup(events: DataFrame, items: DataFrame,
     return heads.join(lines, "event_id", "left")
 
 
+def purchase_rollup_from_raw(raw: DataFrame) -> DataFrame:
+    """:func:`purchase_rollup` computed in one pass over the raw export.
+
+    Purchase rows are exploded with ``posexplode_outer``, so a row without
+    items still yields one entry (position NULL). Counting entries at
+    position 0 or NULL gives the rows sharing an id; the event-level minima
+    and the item totals come from the same aggregation, so the purchase rows
+    are scanned and shuffled once.
+    """
+    sid = param_from_array(F.col("event_params"), "ga_session_id", "int_value")
+    rows = (raw.filter(_is_purchase_like())
+            .select(event_id().alias("event_id"), "event_name",
+                    F.col("user_pseudo_id").alias("user_id"), sid.alias("ga_session_id"),
+                    F.col("device.category").alias("device_category"),
+                    shard_to_date("event_date").cast("timestamp_ntz").alias("order_day"),
+                    F.posexplode_outer("items").alias("item_pos", "item")))
+    pos = F.col("item_pos")
+    return rows.groupBy("event_id").agg(
+        F.min("event_name").alias("event_name"),
+        F.count_if(pos.isNull() | (pos == 0)).alias("k"),
+        F.min("order_day").alias("order_date"),
+        F.min("user_id").alias("user_id"),
+        F.min("ga_session_id").alias("ga_session_id"),
+        F.min("device_category").alias("device_category"),
+        F.sum(money(F.col("item.item_revenue_in_usd"))).alias("item_revenue"),
+        F.sum(F.when(pos.isNotNull(), F.coalesce(F.col("item.quantity"), F.lit(1))))
+        .alias("item_units"),
+        F.count(pos).alias("item_rows"),
+        F.count_distinct(F.col("item.item_id")).alias("distinct_items"))
+
+
 def conversion_events(events: DataFrame, items: DataFrame,
                       rollup: DataFrame | None = None) -> DataFrame:
     """Purchase events with revenue from their line items.

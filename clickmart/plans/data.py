@@ -80,8 +80,9 @@ class ShopData:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return entities.purchase_rollup(self.events, self.purchase_items,
-                                        items_are_purchases=self._purchase_items_filtered)
+        if self._purchase_items_filtered:
+            return entities.purchase_rollup_from_raw(self.raw)
+        return entities.purchase_rollup(self.events, self.purchase_items)
 
     @cached_property
     def conversions(self) -> DataFrame:

@@ -209,3 +209,35 @@ def test_schema_drift_reports_deepest_paths():
     assert got == [("device.web_info.extra", "added", None, "string"),
                    ("geo.city", "missing", "string", None),
                    ("items.price", "retyped", "double", "string")]
+
+
+def test_one_pass_rollup_matches_star_rollup_on_uneven_copies(spark):
+    from pyspark.sql import Row
+
+    from clickmart.operators import star
+    from clickmart.plans.data import ShopData
+    from clickmart.sources.raw import RAW_EVENT_SCHEMA
+    names = RAW_EVENT_SCHEMA.fieldNames()
+    item = {f: None for f in RAW_EVENT_SCHEMA["items"].dataType.elementType.fieldNames()}
+
+    def raw_row(ts, name, items, sid):
+        d = dict.fromkeys(names)
+        d.update(event_date="20251101", event_timestamp=ts, event_name=name, platform="WEB",
+                 user_pseudo_id="b1", items=items,
+                 event_params=[Row(key="ga_session_id", value=Row(string_value=None,
+                                                                  int_value=sid,
+                                                                  double_value=None))])
+        return Row(**{n: d[n] for n in names})
+    with_item = [Row(**{**item, "item_id": "i1", "item_revenue_in_usd": 10.0})]
+    rows = [raw_row(1762000000000000, "purchase", with_item, 1),
+            raw_row(1762000000000000, "purchase", None, 2),
+            raw_row(1762000000000001, "Purchase", [], 3),
+            raw_row(1762000000000002, "purchase", [Row(**item)], 4)]
+    raw = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
+    d = ShopData(spark, "unused", raw=raw)
+    events, items = star.flatten_events(raw), star.explode_event_items(raw)
+    for got, want in [(d.conversions, entities.conversion_events(events, items)),
+                      (d.orders, entities.user_orders(events, items))]:
+        assert sorted(got.collect()) == sorted(want.collect())
+    revenue = sorted(r.purchase_revenue for r in d.conversions.collect())
+    assert revenue == [0.0, 0.0, 20.0, 20.0]
