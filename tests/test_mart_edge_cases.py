@@ -157,3 +157,24 @@ def test_marts_on_empty_input(spark, flat_schema):
                                       "quantity bigint, event_timestamp timestamp_ntz")
     dim = spark.createDataFrame([], "item_id string, item_category string")
     assert features.item_interactions(users, e, items, dim).first().abandoned_cart_value_last_30d is None
+
+
+def test_time_to_first_purchase_medians(spark):
+    # Made-up browsers: "a" buys on day 2 of its first session, "b" on day 5 after
+    # three sessions, "c" never buys.
+    d0 = dt.datetime(2025, 11, 1, 9)
+    sessions = spark.createDataFrame(
+        [("a", 1, d0), ("a", 2, d0 + dt.timedelta(days=9)),
+         ("b", 1, d0), ("b", 2, d0 + dt.timedelta(days=1)), ("b", 3, d0 + dt.timedelta(days=4)),
+         ("c", 1, d0)],
+        "user_id string, ga_session_id bigint, session_start_timestamp timestamp_ntz")
+    acq = spark.createDataFrame([(u, "google", "cpc") for u in "abc"],
+                                "user_id string, session_source string, session_medium string")
+    conv = spark.createDataFrame(
+        [("p1", "a", d0 + dt.timedelta(days=2)), ("p2", "b", d0 + dt.timedelta(days=5)),
+         ("p3", "b", d0 + dt.timedelta(days=8))],
+        "purchase_id string, user_id string, purchase_timestamp timestamp_ntz")
+    r = channels.time_to_first_purchase(acq, sessions, conv).first()
+    assert (r.acquired_users, r.buyers) == (3, 2)
+    assert r.median_days_to_first_purchase == 3.5
+    assert r.median_sessions_to_first_purchase == 2.0
