@@ -178,3 +178,32 @@ def test_time_to_first_purchase_medians(spark):
     assert (r.acquired_users, r.buyers) == (3, 2)
     assert r.median_days_to_first_purchase == 3.5
     assert r.median_sessions_to_first_purchase == 2.0
+
+
+def test_checkout_abandonment_values_carts_in_usd(spark):
+    names = RAW_EVENT_SCHEMA.fieldNames()
+    item_fields = RAW_EVENT_SCHEMA["items"].dataType.elementType.fieldNames()
+
+    def raw(user, sid, name, minute, items=None):
+        d = dict.fromkeys(names)
+        d.update(event_date="20251101", event_name=name, platform="WEB", user_pseudo_id=user,
+                 event_timestamp=1762000000000000 + minute * 60_000_000, items=items,
+                 device=Row(category="mobile", operating_system=None, mobile_brand_name=None,
+                            language=None, web_info=None),
+                 traffic_source=Row(name=None, medium="cpc", source="Searchly "),
+                 event_params=[Row(key="ga_session_id",
+                                   value=Row(string_value=None, int_value=sid, double_value=None))])
+        return Row(**{n: d[n] for n in names})
+
+    def item(usd, local):
+        d = dict.fromkeys(item_fields)
+        d.update(item_id="i", price_in_usd=usd, price=local)
+        return Row(**{f: d[f] for f in item_fields})
+    # Made-up sessions: "a" abandons a cart, "b" checks out and buys.
+    rows = [raw("a", 1, "add_to_cart", 0, [item(7.0, 700.0)]), raw("a", 1, "begin_checkout", 1),
+            raw("b", 2, "add_to_cart", 0, [item(3.0, 3.0)]), raw("b", 2, "begin_checkout", 1),
+            raw("b", 2, "purchase", 2)]
+    r = spark.createDataFrame(rows, RAW_EVENT_SCHEMA)
+    out = funnels.checkout_abandonment(r, entities.user_sessions(star.flatten_events(r))).first()
+    assert (out.session_source, out.checkout_sessions, out.abandoned_sessions) == ("searchly", 2, 1)
+    assert out.abandonment_rate == 0.5 and out.abandoned_cart_value == Decimal("7.000")
