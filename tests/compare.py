@@ -64,8 +64,6 @@ def _close(a, b, rel: float) -> bool:
             return False
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return a == b or str(a)[:10] == str(b)[:10] and a == b
     return a == b
 
 
