@@ -17,6 +17,7 @@ from clickmart.llm import (
     mixing,
     packing,
     simhash,
+    suffixes,
     toxicity,
     warc,
 )
@@ -95,3 +96,10 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
 def close_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every vector with its links to close vectors of its label."""
     return embeddings.label_close_vectors(table(spark, root, "embeddings"), cosine=0.93)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with what remains once strings of 200 repeated bytes are cut."""
+    found = suffixes.find_repeats(table(spark, root, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed",
+                        F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256", "spans")
