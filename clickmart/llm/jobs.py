@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from clickmart.llm import (
     embeddings,
     exact_dedup,
+    licenses,
     mixing,
     packing,
+    secrets,
     simhash,
     suffixes,
     toxicity,
@@ -103,3 +105,23 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = suffixes.find_repeats(table(spark, root, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed",
                         F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256", "spans")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the secrets found in it."""
+    docs = table(spark, root, "documents")
+    model = secrets.train(secrets.random_samples(spark)
+                          .unionByName(secrets.identifier_samples(docs)))
+    found = secrets.find_secrets(docs, model)
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+    fixed = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KINDS],
+        F.sha2(secrets.span_text(fixed).cast("binary"), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    docs = table(spark, root, "documents")
+    return licenses.find_licenses(docs, licenses.train(licenses.labelled_sample(docs)))
