@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from clickmart.sources.scratch import Scratch
 
 LENGTH = 200
-TOKEN = 24
+TOKEN = 48
 CHUNK = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + 1
@@ -195,6 +195,7 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     runs = compare_neighbours(scratch.store(
         texts.filter(F.octet_length("data") >= length).select("row", "data")
         .mapInArrow(lead, SUFFIX)))
+    scratch.drop(scratch.count)
     marks = runs.distinct().groupBy("row").agg(
         F.collect_list(F.when(F.col("whole"), F.struct("at", "n"))).alias("whole"),
         F.collect_list(F.when(F.col("partly"), F.struct("at", "n"))).alias("partly"))
@@ -218,6 +219,7 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     stretches = compare_neighbours(scratch.store(
         some.filter(F.size("partly") > 0).select("row", "data", "partly")
         .mapInArrow(single, SUFFIX)))
+    scratch.drop(scratch.count)
     found = stretches.groupBy("row").agg(F.collect_set("at").alias("singles"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
