@@ -11,6 +11,7 @@ from clickmart.functions.columns import (
     latest_value,
     micros_to_timestamp,
     money,
+    money_per,
     normalize_channel,
     ntz_literal,
     param_from_array,
@@ -33,6 +34,7 @@ __all__ = [
     "latest_value",
     "micros_to_timestamp",
     "money",
+    "money_per",
     "normalize_channel",
     "ntz_literal",
     "param_from_array",

@@ -8,6 +8,8 @@ to zone-less UTC timestamps regardless of ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -97,6 +99,20 @@ def round_money(c: str | Column) -> Column:
     return F.round(_col(c).cast("decimal(38,6)"), 3).cast("decimal(18,3)")
 
 
+def money_per(total: str | Column, n: str | Column) -> Column:
+    """``total`` over the count ``n``, rounded half up once to three places.
+
+    Works on whole millionths, so no digit is rounded twice; a zero or NULL
+    count gives NULL.
+    """
+    micros = (_col(total).cast("decimal(28,6)") * 1_000_000).cast("bigint")
+    unit = F.nullif(_col(n).cast("bigint"), F.lit(0)) * 1000
+    doubled = 2 * F.abs(micros) + unit
+    thousandths = F.round((doubled - F.pmod(doubled, 2 * unit)) / (2 * unit)).cast("bigint")
+    return ((F.signum(micros).cast("bigint") * thousandths).cast("decimal(18,0)")
+            * F.lit(decimal.Decimal("0.001"))).cast("decimal(18,3)")
+
+
 def safe_divide(num: str | Column, den: str | Column) -> Column:
     """Double division giving NULL on a zero or NULL denominator."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

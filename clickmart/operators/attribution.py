@@ -23,7 +23,7 @@ from clickmart.functions import (
 )
 from clickmart.functions.sqltext import money as money_sql
 from clickmart.functions.sqltext import normalized, rounded, with_views
-from clickmart.operators.entities import CONVERSION_EVENTS_SQL, PURCHASE_TOUCHPOINTS_SQL
+from clickmart.operators.entities import CONVERSION_EVENTS_VIEW, PURCHASE_TOUCHPOINTS_SQL
 
 ATTRIBUTION_COLUMNS = ("purchase_id", "user_id", "purchase_revenue", "purchase_timestamp",
                        "touchpoint_timestamp", "touchpoint_source", "touchpoint_medium")
@@ -157,7 +157,7 @@ FROM c JOIN (
   SELECT *, row_number() OVER (PARTITION BY purchase_id
                                ORDER BY {order}, touchpoint_source, touchpoint_medium) AS rn
   FROM v
-) w ON w.purchase_id = c.purchase_id AND w.rn = 1""", c=CONVERSION_EVENTS_SQL, v=VALID_TOUCHES_SQL)
+) w ON w.purchase_id = c.purchase_id AND w.rn = 1""", c=CONVERSION_EVENTS_VIEW, v=VALID_TOUCHES_SQL)
 
 
 FIRST_TOUCH_ATTRIBUTION_SQL = _single_touch_sql(False)
@@ -173,7 +173,7 @@ FROM c JOIN (
   FROM (SELECT DISTINCT * FROM v) d
   GROUP BY purchase_id
 ) p ON p.purchase_id = c.purchase_id
-GROUP BY p.path, p.touches""", c=CONVERSION_EVENTS_SQL, v=VALID_TOUCHES_SQL)
+GROUP BY p.path, p.touches""", c=CONVERSION_EVENTS_VIEW, v=VALID_TOUCHES_SQL)
 
 LINEAR_TOUCH_ATTRIBUTION_SQL = with_views(f"""
 SELECT t.source, t.medium,
@@ -185,7 +185,7 @@ FROM c JOIN (
          count(*) OVER (PARTITION BY purchase_id) AS n
   FROM (SELECT DISTINCT * FROM v) d
 ) t ON t.purchase_id = c.purchase_id
-GROUP BY t.source, t.medium""", c=CONVERSION_EVENTS_SQL, v=VALID_TOUCHES_SQL)
+GROUP BY t.source, t.medium""", c=CONVERSION_EVENTS_VIEW, v=VALID_TOUCHES_SQL)
 
 
 def _channel_totals_sql(prefix: str) -> str:

@@ -238,37 +238,9 @@ SELECT user_id, ga_session_id,
 FROM fe
 GROUP BY user_id, ga_session_id""", fe=FLATTEN_EVENTS_SQL)
 
-CONVERSION_EVENTS_SQL = with_views(f"""
-SELECT p.event_id AS purchase_id, p.user_id, p.ga_session_id,
-       p.event_timestamp AS purchase_timestamp,
-       CAST(coalesce(pr.revenue, 0) AS DOUBLE) AS purchase_revenue,
-       CAST(coalesce(pr.n_items, 0) AS BIGINT) AS distinct_item_count
-FROM purchases p
-LEFT JOIN (
-  SELECT p.event_id, sum(coalesce({money_sql("i.item_revenue_in_usd")}, 0)) AS revenue,
-         count(DISTINCT i.item_id) AS n_items
-  FROM purchases p LEFT JOIN fei i ON i.event_id = p.event_id
-  GROUP BY p.event_id
-) pr ON pr.event_id = p.event_id""",
-    fe=FLATTEN_EVENTS_SQL, fei=EXPLODE_EVENT_ITEMS_SQL,
-    purchases="""SELECT event_id, user_id, ga_session_id, event_timestamp
-FROM fe WHERE lower(event_name) = 'purchase'""")
-
-USER_ORDERS_SQL = with_views(f"""
-SELECT pe.event_id,
-       min(pe.order_date) AS order_date,
-       min(pe.user_id) AS user_id,
-       min(pe.ga_session_id) AS ga_session_id,
-       min(pe.device_category) AS device_category,
-       CAST(coalesce(sum({money_sql("i.item_revenue_in_usd")}), 0) AS DOUBLE) AS revenue,
-       CAST(sum(coalesce(i.quantity, 1)) AS BIGINT) AS total_items,
-       CAST(count(DISTINCT i.item_id) AS BIGINT) AS distinct_products
-FROM pe LEFT JOIN fei i ON i.event_id = pe.event_id
-GROUP BY pe.event_id""",
-    fe=FLATTEN_EVENTS_SQL, fei=EXPLODE_EVENT_ITEMS_SQL,
-    pe="""SELECT event_id, user_id, ga_session_id, device_category,
-       CAST(event_date AS TIMESTAMP) AS order_date
-FROM fe WHERE event_name = 'purchase'""")
+# Statements over a purchase, order or session table take the stored job results.
+CONVERSION_EVENTS_VIEW = "SELECT * FROM conversion_events"
+USER_ORDERS_VIEW = "SELECT * FROM user_orders"
 
 
 def _acquisition_sql(prefer_non_direct: bool) -> str:
@@ -299,4 +271,4 @@ FROM c LEFT JOIN s
   ON s.user_id = c.user_id
  AND s.session_start_timestamp >= c.purchase_timestamp - INTERVAL 29 DAY
  AND s.session_start_timestamp < c.purchase_timestamp""",
-    c=CONVERSION_EVENTS_SQL, s=USER_SESSIONS_SQL)
+    c=CONVERSION_EVENTS_VIEW, s=USER_SESSIONS_SQL)

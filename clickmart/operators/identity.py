@@ -1,13 +1,8 @@
 """Identity stitching: browsers linked through shared login ids.
 
-Browsers and logins form a bipartite graph; a person is a connected
-component. Components are found by iterated minimum-label propagation on
-edge DataFrames: each round every login takes the smallest label of its
-browsers and every browser the smallest label of its logins. Rounds repeat
-until no label changes, so long chains are followed to the end. Labels are
-checkpointed every round to cut the growing lineage; per-round work is a
-join and two partial aggregates, so a login shared by very many browsers
-is reduced before its shuffle.
+Browsers that share a login are one person, also over several steps. Each login
+links its browsers to the smallest of them, and the people are the connected
+components of these links. Browsers without a login stay out of the graph.
 """
 
 from __future__ import annotations
@@ -15,48 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.session import checkpoint_dir
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame,
-                         max_rounds: int | None = None) -> DataFrame:
-    """Label each node with the smallest node of its component.
-
-    ``edges`` has columns (node, link); ``nodes`` has column (node). Nodes
-    without edges keep their own label.
-    """
-    checkpoint_dir(edges.sparkSession)
-    e = edges.select("node", "link").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    rounds = 0
-    while True:
-        link_label = (e.join(labels, "node").groupBy("link")
-                      .agg(F.min("label").alias("link_label")))
-        offered = (e.join(link_label, "link").groupBy("node")
-                   .agg(F.min("link_label").alias("offered")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                       (F.col("offered") < F.col("label")).alias("changed"))
-               .checkpoint())
-        changed = new.filter(F.col("changed")).limit(1).count()
-        labels = new.select("node", "label")
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            return labels
+from clickmart.functions.components import connected_components
 
 
 def stitch_user_identities(raw: DataFrame) -> DataFrame:
     """Person id (smallest browser id of its component), component size and
     distinct logins per browser."""
-    browsers = (raw.filter(F.col("user_pseudo_id").isNotNull())
-                .select(F.col("user_pseudo_id").alias("node")).distinct())
-    edges = (raw.filter(F.col("user_pseudo_id").isNotNull() & F.col("user_id").isNotNull())
-             .select(F.col("user_pseudo_id").alias("node"), F.col("user_id").alias("link"))
-             .distinct())
-    labels = connected_components(edges, browsers)
+    known = raw.filter(F.col("user_pseudo_id").isNotNull())
+    browsers = known.select(F.col("user_pseudo_id").alias("node")).distinct()
+    uses = (known.filter(F.col("user_id").isNotNull())
+            .select(F.col("user_pseudo_id").alias("node"), F.col("user_id").alias("login"))
+            .distinct())
+    first = uses.groupBy("login").agg(F.min("node").alias("first"))
+    people = connected_components(uses.join(first, "login"), "node", "first")
+    labels = (browsers.join(people, "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    logins = (edges.join(labels, "node").groupBy("label")
-              .agg(F.count_distinct("link").alias("logins")))
+    logins = (uses.join(labels, "node").groupBy("label")
+              .agg(F.count_distinct("login").alias("logins")))
     return (labels.join(sizes, "label").join(logins, "label", "left")
             .select(F.col("node").alias("user_pseudo_id"), F.col("label").alias("person_id"),
                     "component_size", F.coalesce("logins", F.lit(0)).alias("logins")))

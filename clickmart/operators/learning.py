@@ -60,9 +60,12 @@ def purchase_propensity(events: DataFrame, horizon_days: int = 7) -> DataFrame:
     date. Features use only rows before T; the label is a ``purchase`` row
     at or after T. A logistic regression on log-scaled, standardised
     features is fit on four fifths of the users and scores everyone; the
-    other fifth is flagged ``held_out``.
+    other fifth is flagged ``held_out``. Without events the result is empty.
     """
     latest = latest_value(events, "event_timestamp")
+    if latest is None:
+        return events.sparkSession.createDataFrame(
+            [], "user_id string, probability double, held_out boolean")
     cutoff = dt.datetime.combine(latest.date(), dt.time()) - dt.timedelta(days=horizon_days)
     feats = propensity_features(events, cutoff)
     labels = (events.filter((F.col("event_name") == F.lit("purchase"))

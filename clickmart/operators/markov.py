@@ -45,7 +45,7 @@ def journey_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFram
         .withColumn("converted", F.lit(True))
     last = (s.groupBy("user_id")
             .agg(F.max_by("state", F.struct("session_start_timestamp",
-                                            F.col("ga_session_id").isNotNull(),
+                                            F.col("ga_session_id").isNull(),
                                             "ga_session_id")).alias("from_state"))
             .join(buyers, "user_id", "left")
             .select("user_id", "from_state",

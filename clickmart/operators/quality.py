@@ -355,7 +355,7 @@ FROM (SELECT {EVENT_ID_SQL} AS event_id,
 GROUP BY event_id HAVING count(*) > 1"""
     out["check_purchase_grain"] = with_views("""
 SELECT purchase_id, user_id, ga_session_id, count(*) AS occurrences FROM c
-GROUP BY ALL HAVING count(*) > 1""", c=entities.CONVERSION_EVENTS_SQL)
+GROUP BY ALL HAVING count(*) > 1""", c=entities.CONVERSION_EVENTS_VIEW)
     out["check_touchpoint_grain"] = with_views("""
 SELECT purchase_id, touchpoint_timestamp, touchpoint_source, touchpoint_medium,
        count(*) AS occurrences FROM p
@@ -366,7 +366,7 @@ WHERE purchase_id IS NOT NULL AND purchase_id NOT IN (SELECT event_id FROM fe WH
 UNION ALL
 SELECT 'user_orders' AS model, event_id AS id FROM o
 WHERE event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM fe WHERE event_id IS NOT NULL)""",
-        fe=star.FLATTEN_EVENTS_SQL, c=entities.CONVERSION_EVENTS_SQL, o=entities.USER_ORDERS_SQL)
+        fe=star.FLATTEN_EVENTS_SQL, c=entities.CONVERSION_EVENTS_VIEW, o=entities.USER_ORDERS_VIEW)
     out["check_session_user_links"] = with_views("""
 SELECT 'user_sessions' AS model, user_id FROM s
 WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM u WHERE user_id IS NOT NULL)
@@ -384,7 +384,7 @@ UNION ALL SELECT 'units_below_one', event_id FROM o WHERE total_items < 1
 UNION ALL SELECT 'products_exceed_units', event_id FROM o WHERE distinct_products > total_items
 UNION ALL SELECT 'purchase_revenue_negative', purchase_id FROM c WHERE purchase_revenue < 0
 UNION ALL SELECT 'item_count_negative', purchase_id FROM c WHERE distinct_item_count < 0""",
-        o=entities.USER_ORDERS_SQL, c=entities.CONVERSION_EVENTS_SQL)
+        o=entities.USER_ORDERS_VIEW, c=entities.CONVERSION_EVENTS_VIEW)
     out["check_funnel_monotonic"] = with_views("""
 SELECT 'funnel_logic_valid' AS rule, source, medium FROM f
 WHERE NOT (sessions_with_view_item >= sessions_with_add_to_cart
@@ -407,7 +407,7 @@ SELECT count(DISTINCT rfm_segment) AS segment_count FROM r HAVING count(DISTINCT
 SELECT b.user_id AS q4_user_id, a.user_id AS q1_user_id, a.dominant_device
 FROM d a JOIN d b ON a.dominant_device = b.dominant_device
 WHERE a.spend_quartile = 1 AND b.spend_quartile = 4 AND b.total_revenue > a.total_revenue""",
-        d=segments.USER_DEVICE_SEGMENTS_SQL)
+        d=segments.USER_DEVICE_SEGMENTS_VIEW)
     out["check_source_freshness"] = """
 SELECT make_timestamp(max(event_timestamp)) AS latest_event_timestamp,
        (epoch_us(TIMESTAMP '2026-01-01 12:00:00') - max(event_timestamp)) / 3600000000.0 AS hours_stale,

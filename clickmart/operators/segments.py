@@ -19,7 +19,7 @@ from clickmart.functions import (
 from clickmart.functions.ranking import exact_ntile
 from clickmart.functions.sqltext import money as money_sql
 from clickmart.functions.sqltext import rounded, with_views
-from clickmart.operators.entities import USER_ORDERS_SQL, USER_SESSIONS_SQL
+from clickmart.operators.entities import USER_ORDERS_VIEW, USER_SESSIONS_SQL
 
 # RFM segment rules, first match wins: (label, R scores, F scores, M scores);
 # None means any score.
@@ -222,29 +222,9 @@ FROM (
   ) r WHERE rn = 1
 ) c
 LEFT JOIN o ON o.user_id = c.user_id AND o.order_date >= CAST(c.acquisition_month AS TIMESTAMP)
-GROUP BY 1, 2, 3""", s=USER_SESSIONS_SQL, o=USER_ORDERS_SQL)
-
-USER_DEVICE_SEGMENTS_SQL = with_views(f"""
-SELECT user_id, device_category AS dominant_device,
-       {rounded("revenue")} AS total_revenue,
-       CAST(q AS INTEGER) AS spend_quartile,
-       CAST(sessions AS INTEGER) AS total_sessions,
-       device_category || ' - Q' || CAST(q AS VARCHAR)
-         || CASE q WHEN 1 THEN ' (Top Spenders)' WHEN 4 THEN ' (Low Spenders)' ELSE '' END AS segment_name
-FROM (
-  SELECT *, ntile(4) OVER (PARTITION BY device_category
-                           ORDER BY revenue DESC, orders DESC, sessions DESC, user_id NULLS LAST) AS q
-  FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id
-                                 ORDER BY orders DESC, revenue DESC, sessions DESC,
-                                          device_category NULLS LAST) AS rn
-    FROM (
-      SELECT user_id, device_category, count(*) AS orders,
-             sum({money_sql("revenue")}) AS revenue, count(DISTINCT ga_session_id) AS sessions
-      FROM o GROUP BY user_id, device_category
-    ) d
-  ) r WHERE rn = 1
-) t""", o=USER_ORDERS_SQL)
+GROUP BY 1, 2, 3""", s=USER_SESSIONS_SQL, o=USER_ORDERS_VIEW)
+
+USER_DEVICE_SEGMENTS_VIEW = "SELECT * FROM user_device_segments"
 
 RFM_SQL = with_views(f"""
 SELECT user_id,
@@ -255,7 +235,7 @@ SELECT user_id,
        a AS as_of_date,
        max(CAST(order_date AS DATE)) AS max_purchase_date
 FROM (SELECT *, (SELECT max(CAST(order_date AS DATE)) FROM o) AS a FROM o) x
-GROUP BY user_id, a""", o=USER_ORDERS_SQL)
+GROUP BY user_id, a""", o=USER_ORDERS_VIEW)
 
 
 def _segment_sql() -> str:

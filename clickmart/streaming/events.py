@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from clickmart.functions import micros_to_timestamp, money
 from clickmart.operators.entities import FIRST_EVENT_ATTRIBUTES
 from clickmart.operators.star import flatten_events
-from clickmart.sources.landing import raw_as_json
+from clickmart.sources.landing import is_folder, raw_as_json
 from clickmart.sources.raw import RAW_EVENT_SCHEMA
 
 
@@ -45,16 +45,16 @@ def read_event_stream(spark: SparkSession, path: str,
     reader = spark.readStream.schema(RAW_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _run(writer, available_now: bool = True, timeout: float | None = None):
+def _run(writer, available_now: bool = True):
     if available_now:
         q = writer.trigger(availableNow=True).start()
-        q.awaitTermination(timeout)
+        q.awaitTermination()
         return q
     return writer.start()
 

@@ -30,11 +30,32 @@ def test_landing_resumes_after_partial_month(spark, sf_small, tmp_path):
      .withColumn("batch_month", F.lit(months[1]))
      .write.mode("append").partitionBy("batch_month").parquet(target))
     assert landing.read_landed(spark, target).select("batch_month").distinct().count() == 1
-    written = landing.land_batches(spark, raw, target)
+    written = landing.land_batches(spark, raw, target, resume=True)
     assert months[0] not in written and months[1] in written
     got = landing.read_landed(spark, target).drop("batch_month")
     assert _same(landing.raw_as_json(got), landing.raw_as_json(raw))
-    assert landing.land_batches(spark, raw, target) == []
+    assert landing.land_batches(spark, raw, target, resume=True) == []
+
+
+def test_landing_again_replaces_months(spark, sf_small, tmp_path):
+    raw = read_events(spark, table_path(sf_small, "shop_events"), "20251001", "20251031")
+    target = str(tmp_path / "landed")
+    landing.land_batches(spark, raw.filter("event_date <= '20251010'"), target)
+    landing.land_batches(spark, raw, target)
+    assert _same(landing.raw_as_json(landing.read_landed(spark, target).drop("batch_month")),
+                 landing.raw_as_json(raw))
+    # A write that stopped half-way leaves the month unreadable until it is repeated.
+    month = landing.landed_months(spark, target)[0]
+    landing._mark(spark, target, month, 3, "begun")
+    assert landing.landed_months(spark, target) == []
+    assert landing.land_batches(spark, raw, target, resume=True) == [month]
+
+
+def test_stream_reads_folder_named_by_uri(spark, sf_small, tmp_path):
+    folder = tmp_path / "shop_events.parquet"
+    raw = read_events(spark, table_path(sf_small, "shop_events"))
+    raw.repartition(3).write.parquet(str(folder))
+    assert jobs.stream_event_counts(spark, tmp_path.as_uri()).count() > 0
 
 
 def test_merge_redelivery_is_repeat_safe(spark, sf_small, tmp_path):

@@ -8,10 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickmart.functions import hours_crossed, normalize_channel, seconds_crossed
+from clickmart.functions import (
+    hours_crossed,
+    money,
+    money_per,
+    normalize_channel,
+    seconds_crossed,
+)
+from clickmart.functions.components import connected_components
 from clickmart.functions.ranking import exact_ntile
 from clickmart.operators import attribution, entities, quality
-from clickmart.operators.identity import connected_components
+from clickmart.operators.identity import stitch_user_identities
 
 T0 = dt.datetime(2025, 11, 1, 12, 0, 0)
 
@@ -102,12 +109,27 @@ def test_conversions_and_orders_without_items(spark):
 
 
 def test_connected_components_follow_chains(spark):
+    chain = [(i, i + 1) for i in range(1, 40)] + [(90, 91), (91, 90), (7, 7), (None, 3)]
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(chain, "a int, b int")).collect()}
+    assert got == {**{i: 1 for i in range(1, 41)}, 90: 90, 91: 90}
+
+
+def test_shared_logins_make_one_person(spark):
     # Browser ids and logins are made up for the test.
-    edges = spark.createDataFrame([("b4", "L3"), ("b3", "L3"), ("b3", "L2"), ("b2", "L2"),
-                                   ("b2", "L1"), ("b1", "L1"), ("b9", "L9")], "node string, link string")
-    nodes = spark.createDataFrame([(n,) for n in ["b1", "b2", "b3", "b4", "b9", "b5"]], "node string")
-    got = {r.node: r.label for r in connected_components(edges, nodes).collect()}
-    assert got == {"b1": "b1", "b2": "b1", "b3": "b1", "b4": "b1", "b9": "b9", "b5": "b5"}
+    rows = [("b4", "L3"), ("b3", "L3"), ("b3", "L2"), ("b2", "L2"), ("b2", "L1"), ("b1", "L1"),
+            ("b9", "L9"), ("b5", None), (None, "L1")]
+    got = stitch_user_identities(spark.createDataFrame(rows, "user_pseudo_id string, user_id string"))
+    assert {tuple(r) for r in got.collect()} == {
+        *((f"b{i}", "b1", 4, 3) for i in range(1, 5)), ("b9", "b9", 1, 1), ("b5", "b5", 1, 0)}
+
+
+def test_average_amounts_are_rounded_once(spark):
+    rows = [("10.51", 1001, "0.010"), ("-10.51", 1001, "-0.010"), ("10", 4, "2.500"),
+            ("0.001", 2, "0.001"), ("-0.001", 2, "-0.001"), ("5", 0, None), (None, 3, None)]
+    df = spark.createDataFrame(rows, "total string, n int, want string")
+    got = df.select(money_per(money("total"), "n").cast("string").alias("got"), "want").collect()
+    assert [r.got for r in got] == [r.want for r in got]
 
 
 def test_bucket_order_matches_brute_force(spark):

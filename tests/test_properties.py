@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.ordered import with_previous
 from clickmart.functions.ranking import exact_ntile
-from clickmart.operators.identity import connected_components
+from clickmart.functions.components import connected_components
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -61,31 +61,15 @@ def test_with_previous_brute_force(spark, rows):
 
 
 @SETTINGS
-@given(edges=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 5)), max_size=20))
+@given(edges=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 12)), max_size=20))
 def test_connected_components_brute_force(spark, edges):
-    nodes = [f"n{i:02d}" for i in range(13)]
-    e = spark.createDataFrame([(f"n{a:02d}", f"L{b}") for a, b in edges], "node string, link string")
-    got = {r.node: r.label for r in
-           connected_components(e, spark.createDataFrame([(n,) for n in nodes], "node string"))
-           .collect()}
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-    by_link = {}
-    for a, b in edges:
-        by_link.setdefault(b, []).append(f"n{a:02d}")
-    for members in by_link.values():
-        for m in members[1:]:
-            ra, rb = find(members[0]), find(m)
-            if ra != rb:
-                parent[max(ra, rb)] = min(ra, rb)
-    comps = {}
-    for n in nodes:
-        comps.setdefault(find(n), []).append(n)
-    want = {n: min(c) for c in comps.values() for n in c}
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
+    want = {n: n for a, b in edges for n in (a, b) if a != b}
+    for _ in want:
+        for a, b in edges:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
     assert got == want
 
 
