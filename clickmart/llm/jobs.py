@@ -34,7 +34,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def bpe_file(folder: str | None = None) -> str:
     """The byte-level BPE file in ``folder``, by default that of TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def held_out(doc_id: Column) -> Column:

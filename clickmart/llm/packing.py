@@ -9,7 +9,7 @@ among those where every capacity still allows them.
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,32 +25,43 @@ from clickmart.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+# How the byte-level BPE splits a text into words before it merges bytes.
+WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_DOCUMENT = 0
 
 
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE whose tokens and ranks are the lines of the file ``path``."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
+                             special_tokens={})
+
+
 class WordTokens(dict):
     """Token ids of words (as little-endian 32-bit bytes), encoded on first use.
 
     A byte-level BPE never merges across a single space between two words, so a
-    text's ids are those of its words, each with the space before it.
+    text's ids are those of its words, each with the space before it. When it is
+    full, words that aren't used again soon are forgotten.
     """
 
-    def __init__(self, path: str, before: str):
-        from tokenizers import Tokenizer
+    def __init__(self, encoding: tiktoken.Encoding, before: str):
         super().__init__()
-        self.before = before
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.encoding, self.before, self.older = encoding, before, {}
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise ValueError("white space beside a space")
-        ids = self.encode(self.before + word)
+        ids = self.older.get(word)
+        if ids is None:
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise ValueError("white space beside a space")
+            ids = self.encode(self.before + word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -59,7 +71,8 @@ class TextTokens:
     """Encodes whole texts word by word, with the ids of encoding them at once."""
 
     def __init__(self, path: str):
-        self.first, self.later = WordTokens(path, ""), WordTokens(path, " ")
+        encoding = load_encoding(path)
+        self.first, self.later = WordTokens(encoding, ""), WordTokens(encoding, " ")
         self.newline = self.first.encode("\n")
 
     def line(self, line: str) -> bytes:
@@ -82,11 +95,10 @@ def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     A document is its text's token ids and a closing 0. One longer than
     ``tokens`` is cut into pieces of that length, where the first takes what is
     left over. ``ids_crc32`` is the checksum of the piece's ids as little-endian
-    32-bit numbers. ``tokenizer`` is the path of a byte-level BPE file, readable
-    on every executor.
+    32-bit numbers. ``tokenizer`` is the path of a file of byte-level BPE
+    ranks, readable on every executor.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode, end = TextTokens(tokenizer), array("I", [END_OF_DOCUMENT]).tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []

@@ -66,11 +66,19 @@ def train(samples: DataFrame) -> list[float]:
              .filter("p.a is not null and p.b is not null")
              .groupBy("random", "p.a", "p.b").agg(F.count(F.lit(1)).alias("n")))
     seen: dict[tuple[bool, int, int], int] = {(r.random, r.a, r.b): r.n for r in pairs.collect()}
-    total: dict[tuple[bool, int], int] = {}
-    for (random, a, _), n in seen.items():
-        total[random, a] = total.get((random, a), 0) + n
-    chance = lambda random, a, b: ((seen.get((random, a, b), 0) + 0.5)
-                                   / (total.get((random, a), 0) + 32))
+    before: dict[tuple[bool, int], int] = {}
+    after: dict[tuple[bool, int], int] = {}
+    size = {True: 0, False: 0}
+    for (random, a, b), n in seen.items():
+        before[random, a] = before.get((random, a), 0) + n
+        after[random, b] = after.get((random, b), 0) + n
+        size[random] += n
+
+    def chance(random: bool, a: int, b: int) -> float:
+        """Of ``b`` after ``a``; where ``a`` is rare, mostly of ``b`` anywhere."""
+        anywhere = (after.get((random, b), 0) + 0.5) / (size[random] + 64)
+        return ((seen.get((random, a, b), 0) + 8 * anywhere) / (before.get((random, a), 0) + 8))
+
     return [math.log(chance(True, a, b) / chance(False, a, b))
             for a in range(128) for b in range(128)]
 
