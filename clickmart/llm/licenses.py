@@ -16,6 +16,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.sources.scratch import Scratch
+
 # Opening or short notices of well-known licences, by family.
 TEMPLATES = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -109,6 +111,7 @@ def train(sample: DataFrame, strength: float = 0.0002, prior: float = 0.005) ->
     evidence the unknown class gives way to, whatever the sample's own shares.
     """
     spark = sample.sparkSession
+    sample = Scratch(spark, "licenses").store(sample)  # fitting reads it many times
     families = [*TEMPLATES, UNKNOWN]
     vocabulary = sorted(r[0] for r in template_table(spark).select(
         F.explode(word_pairs(F.col("text")))).distinct().collect())
@@ -142,8 +145,16 @@ def find_licenses(df: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     spark = df.sparkSession
     n = len(model.families)
     weights = spark.createDataFrame(list(model.weights.items()), "pair string, w array<double>")
-    pairs = (paragraphs(df, id_col, text_col)
-             .select("row", "id", "paragraph", F.explode(word_pairs(F.col("text"))).alias("pair")))
+    used = F.array(*map(F.lit, model.weights)) if model.weights else F.array().cast("array<string>")
+    templates = (template_table(spark)
+                 .select("family", F.array_intersect(word_pairs(F.col("text")), used)
+                         .alias("template")).filter(F.size("template") > 0))
+    # A paragraph with fewer known pairs shares too little with even the shortest template.
+    shortest = templates.agg(F.min(F.size("template"))).first()[0] or 1
+    known = F.filter(word_pairs(F.col("text")), lambda p: p.isin(list(model.weights)))
+    pairs = (paragraphs(df, id_col, text_col).select("row", "id", "paragraph", known.alias("known"))
+             .filter(F.size("known") >= math.ceil(MIN_SHARED * shortest))
+             .select("row", "id", "paragraph", F.explode("known").alias("pair")))
     scored = (pairs.join(F.broadcast(weights), "pair")  # at most the templates' word pairs
               .groupBy("row", "id", "paragraph")
               .agg(*[F.sum(F.get("w", F.lit(k))).alias(f"s{k}") for k in range(n)],
@@ -157,10 +168,6 @@ def find_licenses(df: DataFrame, model: LicenseModel, id_col: str = "doc_id",
                                  (F.array_position("scores", best) - 1).cast("int"))
                            .alias("family"))
              .filter((F.col("family") != UNKNOWN) & (F.col("probability") >= MIN_PROBABILITY)))
-    used = F.array(*map(F.lit, model.weights)) if model.weights else F.array().cast("array<string>")
-    templates = (template_table(spark)
-                 .select("family", F.array_intersect(word_pairs(F.col("text")), used)
-                         .alias("template")).filter(F.size("template") > 0))
     shared = F.size(F.array_intersect("pairs", "template")) / F.size("template")
     return (found.join(F.broadcast(templates), "family")
             .groupBy("row", "id", "paragraph", "family", "probability")
