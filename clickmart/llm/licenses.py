@@ -16,6 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.llm.text import some_rows
 from clickmart.sources.scratch import Scratch
 
 # Opening or short notices of well-known licences, by family.
@@ -82,10 +83,11 @@ def labelled_sample(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """(family, pairs): variants of the templates, and paragraphs of the corpus as unknown.
 
     Variants lack some of a template's word pairs and stand among other text.
-    ``background`` paragraphs, picked by a hash among all, are the unknown class.
+    ``background`` paragraphs, picked by a hash among those of about as many random
+    texts, are the unknown class.
     """
     spark = df.sparkSession
-    other = (paragraphs(df, id_col, text_col)
+    other = (paragraphs(some_rows(df, background), id_col, text_col)
              .filter(~F.lower("text").rlike("licen[sc]e|copyright|rights reserved"))
              .select(F.xxhash64("text", "row").alias("place"), "text").orderBy("place")
              .limit(background).select(F.lit(UNKNOWN).alias("family"),

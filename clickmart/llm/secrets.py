@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickmart.llm.text import some_rows
+
 ASSIGNED = (r"""(?:(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)"""
             r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -38,9 +40,9 @@ def random_samples(spark: SparkSession, n: int = SAMPLE) -> DataFrame:
 def identifier_samples(df: DataFrame, text_col: str = "text", n: int = SAMPLE) -> DataFrame:
     """(value, random): ordinary words and identifiers of the corpus.
 
-    ``n`` of them at most, picked by a hash among those of all texts.
+    ``n`` of them at most, picked by a hash among those of about ``n / 4`` random texts.
     """
-    words = df.select(F.explode(F.regexp_extract_all(
+    words = some_rows(df, n // 4).select(F.explode(F.regexp_extract_all(
         F.col(text_col).cast("string"), F.lit(IDENTIFIER), F.lit(0))).alias("value"))
     return (words.withColumn("place", F.xxhash64("value", F.monotonically_increasing_id()))
             .orderBy("place").limit(n).select("value", F.lit(False).alias("random")))

@@ -18,6 +18,14 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+def some_rows(df: DataFrame, n: int) -> DataFrame:
+    """About ``n`` random rows from all over the table, or all rows if there are no more.
+
+    For fitting a model: what the sample costs doesn't grow with the table.
+    """
+    return df.sample(min(1.0, n / max(df.count(), 1)), seed=7)
+
+
 def keep_once(df: DataFrame, kept: DataFrame, row_id: Column, digest: Column) -> DataFrame:
     """The rows of ``df`` whose id and text digest are in ``kept``, each once.
 
