@@ -2,16 +2,20 @@
 
 A repeated string is found by sorting suffixes: equal beginnings become
 neighbours. Sorting the suffix of every byte would move the corpus hundreds of
-times, so suffixes are taken in two rounds:
+times, so suffixes are taken in three rounds:
 
 1. In each text, every stretch of ``length`` bytes picks the position inside it
    whose leading token (a few bytes) hashes lowest. Copies of a stretch pick the
    same position, so a repeated stretch always has a repeated leading token.
    Stretches next to each other mostly pick the same one and go as one suffix.
-2. Where a leading token is repeated but the stretches around it differ, each of
-   these stretches becomes a suffix of its own.
-
-Both rounds deal the suffixes over sorted ranges of leading tokens, found from
+2. Where a leading token is repeated but the stretches around it differ, they are
+   cut into blocks of a few stretches, counted from the token. The bytes that all
+   stretches of a block share are its leading token: if those are unique, so is
+   each of its stretches.
+3. Where a block's token is repeated but the block isn't, each of its stretches
+   becomes a suffix of its own.
+
+All rounds deal the suffixes over sorted ranges of leading tokens, found from
 samples, sort each range, and compare neighbours, also across the boundaries of
 ranges. A token shared by very many texts just fills several ranges. Strings are
 compared by 64-bit fingerprints of all their bytes.
@@ -20,7 +24,7 @@ compared by 64-bit fingerprints of all their bytes.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from clickmart.sources.scratch import Scratch
 LENGTH = 200
 TOKEN = 48
 CHUNK = 1 << 20
+BATCH = 10_000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + 1
 FIRST, LAST = 1, 2
@@ -80,6 +85,13 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
+def leading_places(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` tokens in a row, where the one that hashes lowest begins."""
+    low = np.uint64(0xFFFFFFFF)
+    places = tokens & ~low | np.arange(len(tokens), dtype=np.uint64)
+    return (sliding_minimum(places, width) & low).astype(np.int64)
+
+
 def leading_suffixes(text: bytes, length: int, token: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Arrays (token, rest, at, n): runs of ``n`` stretches from byte ``at`` on.
 
@@ -91,16 +103,49 @@ def leading_suffixes(text: bytes, length: int, token: int) -> Iterator[tuple[np.
                              count=min(CHUNK + length - 1, len(text) - offset))
         prints = Fingerprints(data)
         tokens = prints.all(token)
-        low = np.uint64(0xFFFFFFFF)
-        picked = sliding_minimum(tokens & ~low | np.arange(len(tokens), dtype=np.uint64),
-                                 length - token + 1) & low
+        picked = leading_places(tokens, length - token + 1)
         at = np.concatenate([[0], np.nonzero(np.diff(picked))[0] + 1])
         n = np.diff(np.append(at, len(picked)))
-        place = picked[at].astype(np.int64)
+        place = picked[at]
         rest = prints(at, at + n + length - 1) + (place - at).astype(np.uint64)
         yield tokens[place], rest, at + offset, n
 
 
+def block_suffixes(text: bytes, at: np.ndarray, n: np.ndarray, length: int, token: int,
+                   block: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays (token, rest, at, n): blocks that hold the runs of ``n`` stretches from ``at`` on.
+
+    The stretches of a run picked the same leading token. Outer blocks may hold other
+    stretches as well; no block comes twice.
+    """
+    before = np.empty(0, np.int64)
+    for chunk in np.unique(at // CHUNK):
+        here = at // CHUNK == chunk
+        low = max(0, int(at[here].min()) - block + 1)
+        high = min(len(text), int((at + n)[here].max()) + length + block - 2)
+        prints = Fingerprints(np.frombuffer(text, np.uint8, offset=low, count=high - low))
+        first, size = at[here] - low, n[here]
+        place = leading_places(prints.all(token), length - token + 1)[first]
+        begin = ((first - (first - place) % block)[:, None]
+                 + np.arange(0, size.max() + block, block))
+        before = np.setdiff1d(begin[begin < (first + size)[:, None]] + low, before)
+        begin = before - low
+        start, end = np.maximum(begin, 0), np.minimum(begin + block, high - low - length + 1)
+        rest = prints(start, end + length - 1) + (start - begin).astype(np.uint64)
+        yield prints(begin + block - 1, begin + length), rest, start + low, end - start
+
+
+def single_suffixes(text: bytes, at: np.ndarray, n: np.ndarray,
+                    length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays (token, rest, at, n): every stretch of the given runs once."""
+    for s, e in zip(*(x.tolist() for x in merge_spans(at, at + n))):
+        for s in range(s, e, CHUNK):
+            count = min(CHUNK, e - s)
+            part = np.frombuffer(text, np.uint8, offset=s, count=count + length - 1)
+            yield (Fingerprints(part).all(length), np.zeros(count, np.uint64),
+                   np.arange(s, s + count), np.ones(count, np.int64))
+
+
 def compare_neighbours(suffixes: DataFrame) -> DataFrame:
     """(row, at, n, whole, partly) for suffixes whose leading token is repeated.
 
@@ -168,6 +213,31 @@ def merge_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndar
 SUFFIX = "token bigint, rest bigint, row bigint, at bigint, n bigint"
 
 
+def suffix_batches(suffixes: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``SUFFIX`` from (row, arrays), in batches of ``BATCH`` rows or more."""
+    def batch() -> pa.RecordBatch:
+        token, rest, row, at, n = map(np.concatenate, zip(*held))
+        return pa.RecordBatch.from_arrays(
+            [*map(pa.array, (token.view(np.int64), rest.view(np.int64), row, at, n))],
+            ["token", "rest", "row", "at", "n"])
+    held, size = [], 0
+    for row, (token, rest, at, n) in suffixes:
+        held.append((token, rest, np.full(len(at), row), at, n))
+        size += len(at)
+        if size >= BATCH:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
+def spans_by_text(found: DataFrame) -> DataFrame:
+    """(row, whole, partly): each text's spans (at, n) of either kind."""
+    spans = [F.collect_list(F.when(F.col(k), F.struct("at", "n"))).alias(k)
+             for k in ("whole", "partly")]
+    return found.distinct().groupBy("row").agg(*spans)
+
+
 def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  length: int = LENGTH, token: int = TOKEN) -> DataFrame:
     """For every row: (id, n_bytes, n_removed, spans, kept_sha256).
@@ -185,50 +255,55 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       data.alias("data"))
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for row, text in zip(b.column(0).to_numpy(), b.column(1)):
-                for tokens, rest, at, n in leading_suffixes(text.as_py(), length, token):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(tokens.view(np.int64)), pa.array(rest.view(np.int64)),
-                         pa.array(np.full(len(at), row)), pa.array(at), pa.array(n)],
-                        ["token", "rest", "row", "at", "n"])
+        return suffix_batches(
+            (row, suffixes) for b in batches for row, text in zip(b.column(0).to_numpy(), b.column(1))
+            for suffixes in leading_suffixes(text.as_py(), length, token))
     runs = compare_neighbours(scratch.store(
         texts.filter(F.octet_length("data") >= length).select("row", "data")
         .mapInArrow(lead, SUFFIX)))
     scratch.drop(scratch.count)
-    marks = runs.distinct().groupBy("row").agg(
-        F.collect_list(F.when(F.col("whole"), F.struct("at", "n"))).alias("whole"),
-        F.collect_list(F.when(F.col("partly"), F.struct("at", "n"))).alias("partly"))
-    marked = scratch.store(texts.join(marks, "row", "left").select(
+    marked = scratch.store(texts.join(spans_by_text(runs), "row", "left").select(
         "row", "id", F.octet_length("data").cast("bigint").alias("n_bytes"),
         F.when(F.col("whole").isNull(), F.sha2("data", 256)).alias("kept_sha256"),
         F.when(F.col("whole").isNotNull(), F.col("data")).alias("data"), "whole", "partly"))
+    some = marked.filter(F.col("whole").isNotNull())
+    block = max(1, length // 12)
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partly(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for b in batches:
-            for row, text, runs in zip(b.column(0).to_numpy(), b.column(1), b.column(2).to_pylist()):
-                text = text.as_py()
-                for r in runs:
-                    part = np.frombuffer(text, np.uint8, offset=r["at"], count=r["n"] + length - 1)
-                    prints, n = Fingerprints(part).all(length), r["n"]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(prints.view(np.int64)), pa.array(np.zeros(n, np.int64)),
-                         pa.array(np.full(n, row)), pa.array(np.arange(r["at"], r["at"] + n)),
-                         pa.array(np.ones(n, np.int64))], ["token", "rest", "row", "at", "n"])
-    some = marked.filter(F.col("whole").isNotNull())
-    stretches = compare_neighbours(scratch.store(
-        some.filter(F.size("partly") > 0).select("row", "data", "partly")
-        .mapInArrow(single, SUFFIX)))
-    scratch.drop(scratch.count)
-    found = stretches.groupBy("row").agg(F.collect_set("at").alias("singles"))
+            for row, text, runs in zip(b.column(0).to_numpy(), b.column(1), b.column(2)):
+                yield row, text.as_py(), *(runs.values.field(k).to_numpy() for k in ("at", "n"))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return suffix_batches(
+            (row, suffixes) for row, text, at, n in partly(batches)
+            for suffixes in block_suffixes(text, at, n, length, token, block))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return suffix_batches((row, suffixes) for row, text, at, n in partly(batches)
+                              for suffixes in single_suffixes(text, at, n, length))
+
+    def compare(rows: DataFrame, suffixes: Callable) -> DataFrame:
+        """Compare the suffixes made of each text's ``partly`` spans."""
+        found = compare_neighbours(scratch.store(
+            rows.filter(F.size("partly") > 0).select("row", "data", "partly")
+            .mapInArrow(suffixes, SUFFIX)))
+        scratch.drop(scratch.count)
+        return found
+    in_blocks = compare(some, blocks)
+    differing = spans_by_text(in_blocks.filter("partly")).select("row", "partly")
+    alone = compare(some.select("row", "data").join(differing, "row"), single)
+    found = (spans_by_text(in_blocks.unionByName(alone).filter("whole"))
+             .select("row", F.col("whole").alias("parts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             spans, digests = [], []
-            for text, whole, singles in zip(b.column(2), b.column(3).to_pylist(),
-                                            b.column(4).to_pylist()):
-                at = np.array([r["at"] for r in whole] + (singles or []), np.int64)
-                n = np.array([r["n"] for r in whole] + [1] * len(singles or []), np.int64)
+            for text, whole, parts in zip(b.column(2), b.column(3).to_pylist(),
+                                          b.column(4).to_pylist()):
+                repeated = whole + (parts or [])
+                at = np.array([r["at"] for r in repeated], np.int64)
+                n = np.array([r["n"] for r in repeated], np.int64)
                 start, end = merge_spans(at, at + n + length - 1) if len(at) else (at, at)
                 text, kept, last = memoryview(text.as_py()), hashlib.sha256(), 0
                 for s, e in zip(start.tolist(), end.tolist()):
@@ -243,7 +318,7 @@ def find_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  pa.array(digests, pa.string())], ["id", "n_bytes", "spans", "kept_sha256"])
     kind = "array<struct<start: bigint, end: bigint>>"
     id_kind = texts.schema["id"].dataType.simpleString()
-    repeated = (some.join(found, "row", "left").select("id", "n_bytes", "data", "whole", "singles")
+    repeated = (some.join(found, "row", "left").select("id", "n_bytes", "data", "whole", "parts")
                 .mapInArrow(cut, f"id {id_kind}, n_bytes bigint, spans {kind}, kept_sha256 string"))
     clean = marked.filter(F.col("whole").isNull()).select(
         "id", "n_bytes", F.array().cast(kind).alias("spans"), "kept_sha256")
