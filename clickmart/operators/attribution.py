@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickmart.functions import (
     INVALID_TOUCH_MEDIUMS,
@@ -135,6 +136,54 @@ def attribution_comparison(first: DataFrame, last: DataFrame) -> DataFrame:
         (round_money(lr) - round_money(fr)).cast("decimal(18,3)").alias("revenue_shift"))
 
 
+def session_path_lengths(conversions: DataFrame, sessions: DataFrame,
+                         lookback_days: int = 29) -> DataFrame:
+    """How many sessions precede a purchase, by channel, and how far back they lie.
+
+    A purchase's path is every earlier session of its browser, so the result shows
+    what a lookback window of ``lookback_days`` leaves out. Earlier sessions are
+    counted by a running total along each browser's and channel's timeline, not by
+    pairing every purchase with every session.
+    """
+    bought = conversions.groupBy("purchase_id").agg(
+        F.min("user_id").alias("user_id"), F.min("purchase_timestamp").alias("bought"))
+    channel = ["user_id", "source", "medium"]
+    started = sessions.filter(F.col("user_id").isNotNull()).select(
+        "user_id", normalize_channel("session_source").alias("source"),
+        normalize_channel("session_medium").alias("medium"),
+        F.col("session_start_timestamp").alias("at"))
+    earliest = started.groupBy(*channel).agg(F.min("at").alias("first"))
+    pairs = (bought.alias("p").join(earliest.alias("c"), (F.col("p.user_id") == F.col("c.user_id"))
+                                    & (F.col("c.first") < F.col("p.bought")), "left")
+             .select("purchase_id", "p.user_id", "source", "medium", "bought", "first"))
+    days = F.timestamp_diff("MICROSECOND", F.col("first"), F.col("bought")) / 86_400_000_000
+    mark = lambda at, name: F.struct(at.alias("at"), F.lit(name).alias("mark"))
+    marks = pairs.filter(F.col("source").isNotNull()).select(
+        *channel, "purchase_id", days.alias("days"), F.explode(F.array(
+            mark(F.col("bought"), "bought"),
+            mark(F.timestamp_add("DAY", F.lit(-lookback_days), F.col("bought")), "lookback")))
+        .alias("m")).select(*channel, "purchase_id", "days", "m.*", F.lit(0).alias("session"))
+    # A mark sorts before sessions of the same time, which didn't start before it.
+    before = F.sum("session").over(Window.partitionBy(*channel).orderBy("at", "session")
+                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = (marks.unionByName(started.withColumn("session", F.lit(1)), allowMissingColumns=True)
+               .withColumn("before", before).filter("session = 0")
+               .groupBy("purchase_id", "source", "medium", "days")
+               .agg(F.max(F.when(F.col("mark") == "bought", F.col("before"))).alias("sessions"),
+                    F.max(F.when(F.col("mark") == "lookback", F.col("before"))).alias("older")))
+    paths = counted.withColumn("path_length", F.sum("sessions").over(
+        Window.partitionBy("purchase_id"))).select(
+        "path_length", "source", "medium", "sessions",
+        (F.col("sessions") - F.col("older")).alias("recent"), "days")
+    none = pairs.filter(F.col("source").isNull()).select(
+        F.lit(0).cast("bigint").alias("path_length"), "source", "medium",
+        F.lit(0).cast("bigint").alias("sessions"), F.lit(0).cast("bigint").alias("recent"),
+        F.lit(None).cast("double").alias("days"))
+    return paths.unionByName(none).groupBy("path_length", "source", "medium").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("sessions").alias("sessions"),
+        F.sum("recent").alias("sessions_in_lookback"), F.median("days").alias("median_days_back"))
+
+
 # Reference SQL (DuckDB dialect) over the raw ``shop_events`` table.
 
 def _quoted(values: tuple[str, ...]) -> str:

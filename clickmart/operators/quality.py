@@ -275,7 +275,7 @@ class MartContract:
 def enforce_contract(df: DataFrame, contract: MartContract) -> DataFrame:
     """Violations of ``contract`` by ``df``: shape first, then data.
 
-    Missing, extra and retyped columns are found from the schema alone; NULL
+    Missing, extra, retyped and misplaced columns are found from the schema alone; NULL
     and duplicate counts run as one aggregation per unique column set.
     """
     spark = df.sparkSession
@@ -290,6 +290,9 @@ def enforce_contract(df: DataFrame, contract: MartContract) -> DataFrame:
     for name in actual:
         if name not in expected:
             shape.append(("extra_column", name, f"expected NULL, found {actual[name]}"))
+    if not shape:
+        shape = [("column_order", name, f"expected {name}, found {found}")
+                 for (name, _), found in zip(contract.columns, df.columns) if name != found]
     report = spark.createDataFrame(shape, "kind string, column_name string, detail string")
     present = [c for c in contract.not_null if c in actual]
     if present:

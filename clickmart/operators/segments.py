@@ -20,6 +20,7 @@ from clickmart.functions.ranking import exact_ntile
 from clickmart.functions.sqltext import money as money_sql
 from clickmart.functions.sqltext import rounded, with_views
 from clickmart.operators.entities import USER_ORDERS_VIEW, USER_SESSIONS_SQL
+from clickmart.sources.scratch import Scratch
 
 # RFM segment rules, first match wins: (label, R scores, F scores, M scores);
 # None means any score.
@@ -129,19 +130,23 @@ def rfm(orders: DataFrame, window_days: int = 365) -> DataFrame:
 
     Anchored on the latest order date A: recency counts calendar days from
     the buyer's latest order ever; frequency and monetary cover orders in
-    (A - window_days, A]. Lapsed buyers keep a row with zeros.
+    (A - window_days, A]. Lapsed buyers keep a row with zeros. Orders are reduced to
+    buyers and days once and stored; the anchor and the sums both come from that.
     """
-    d = F.to_date("order_date")
-    a = latest_value(orders.select(d.alias("d")), "d")
+    daily = Scratch(orders.sparkSession, "rfm").store(
+        orders.groupBy("user_id", F.to_date("order_date").alias("d"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("revenue")).alias("revenue")))
+    d = F.col("d")
+    a = latest_value(daily, "d")
     if a is None:
         a_lit = F.lit(None).cast("date")
     else:
         a_lit = F.lit(a)
     in_window = (d > F.date_sub(a_lit, window_days)) & (d <= a_lit)
-    return (orders.groupBy("user_id")
+    return (daily.groupBy("user_id")
             .agg(F.max(d).alias("max_purchase_date"),
-                 F.count_if(in_window).alias("frequency"),
-                 F.sum(F.when(in_window, F.coalesce(money("revenue"), F.lit(0)))).alias("m"))
+                 F.coalesce(F.sum(F.when(in_window, F.col("orders"))), F.lit(0)).alias("frequency"),
+                 F.sum(F.when(in_window, F.col("revenue"))).alias("m"))
             .select("user_id",
                     F.datediff(a_lit, "max_purchase_date").cast("int").alias("recency"),
                     F.col("frequency").cast("int").alias("frequency"),

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators import (
     approx,
@@ -22,6 +23,7 @@ from clickmart.operators import (
     identity,
     learning,
     markov,
+    orders,
     quality,
     segments,
     star,
@@ -354,6 +356,15 @@ def land_event_exports(spark: SparkSession, root: str, start: str | None = None,
     return landing.raw_as_json(landing.read_landed(spark, target))
 
 
+def read_landed_months(spark: SparkSession, root: str, months: list[dt.date] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """Flat events of the chosen landed months, so later work can leave the export alone."""
+    target = target or scratch_folder(spark, "landed")
+    landing.land_batches(spark, ShopData(spark, root).raw, target)
+    flat = star.flatten_events(landing.read_months(spark, target, months))
+    return flat.withColumn("batch_month", F.trunc("event_date", "month"))
+
+
 def merge_redelivered_shards(spark: SparkSession, root: str,
                              store: str | None = None) -> DataFrame:
     """Land the shop events as a shard store, then upsert re-delivered shards."""
@@ -505,3 +516,20 @@ def checkout_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Checkout sessions without a purchase, and their cart value, by channel and device."""
     d = ShopData(spark, root)
     return funnels.checkout_abandonment(d.raw, d.sessions)
+
+
+def order_refund_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, refunded and net revenue of every order."""
+    return orders.order_refund_ledger(ShopData(spark, root).raw)
+
+
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items bought in the same purchase, with support, confidence and lift."""
+    d = ShopData(spark, root)
+    return orders.items_bought_together(d.purchase_items, d.item_dim)
+
+
+def session_path_lengths(spark: SparkSession, root: str, lookback_days: int = 29) -> DataFrame:
+    """Sessions before a purchase by channel, to size the lookback of touch attribution."""
+    d = ShopData(spark, root)
+    return attribution.session_path_lengths(d.conversions, d.sessions, lookback_days)
