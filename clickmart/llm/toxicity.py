@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words and word beginnings that labelled toxic documents use far more often than
-others become terms. Labelled examples are indexed by their TF-IDF vectors over
-these terms in an inverted index whose postings are cut into blocks with their
-largest weight; a search reads blocks in the order of the best cosine they can
-hold and stops when no block can improve the exact nearest set. Neighbours vote
-with their similarity, and the votes are calibrated on the examples themselves.
+Every word of the labelled examples is a term. A term weighs more the rarer it is
+and the more toxic examples use it beyond chance, but none weighs nothing, so every
+text with a known word is compared. The exact nearest examples come from an index
+that adds up rare terms by their postings and frequent terms by blocks of examples,
+where blocks whose largest weights can't reach the nearest set are skipped.
+Neighbours vote with their similarity, and the votes are calibrated on the examples
+themselves.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -23,136 +24,179 @@ from pyspark.sql import functions as F
 from clickmart.sources.scratch import Scratch
 
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 25
 BLOCK = 64
+FREQUENT = 1 / 16  # share of the examples from which a term's weights are kept as a full column
+BATCH = 64
 PRIOR_VOTES = 1.0
-BEGINNINGS = (4, 5, 6)
-MIN_DOCUMENTS = 3
-MIN_SHARE = 0.02
-MIN_EXCESS = 4.5
-MIN_PRECISION = 0.5
-NO_LETTERS = re.compile(r"[\W\d_]+")
+LEAST_RELEVANCE = 0.1
+TELLING = 3.0  # standard deviations from which a term is shown as evidence
+LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def spaced_words(text: str | None) -> str:
-    """Lower-case words with a space before and after each."""
-    return f" {NO_LETTERS.sub(' ', (text or '').lower())} "
-
-
-def candidate_terms(text: str | None) -> set[str]:
-    """`` word `` for each word of 3 letters or more, and `` begin`` for its beginnings."""
-    words = {w for w in spaced_words(text).split() if len(w) > 2}
-    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in BEGINNINGS
-                                        if len(w) > n}
-
-
-class TermCounter:
-    """Counts given terms in texts with one pass over each text."""
-
-    def __init__(self, terms: list[str]):
-        import ahocorasick
-        self.automaton = ahocorasick.Automaton()
-        for i, term in enumerate(terms):
-            self.automaton.add_word(term, i)
-        self.automaton.make_automaton()
-        self.any = bool(terms)
-
-    def __call__(self, text: str | None) -> tuple[tuple[int, int], ...]:
-        """(term number, count), ascending."""
-        if not self.any or not text:
-            return ()
-        return tuple(sorted(Counter(i for _, i in self.automaton.iter(spaced_words(text)))
-                            .items()))
+def words(text: str | None) -> list[str]:
+    """Lower-case words in their order."""
+    return LETTERS.findall((text or "").lower())
 
 
 class BlockMaxIndex:
-    """Exact cosine search over sparse examples with block-wise upper bounds."""
+    """Exact cosine search over sparse examples with block-wise upper bounds.
+
+    An example is a sequence of (term number, count). ``relevance`` multiplies the
+    weight of each term.
+    """
 
-    def __init__(self, examples: list[tuple[tuple[int, int], ...]], terms: int,
-                 block: int = BLOCK):
+    def __init__(self, examples: Sequence, terms: int, block: int = BLOCK,
+                 relevance: np.ndarray | None = None):
         self.block, self.n = block, len(examples)
-        found = np.zeros(terms)
-        for e in examples:
-            found[[t for t, _ in e]] += 1
-        self.idf = np.log((1 + self.n) / (1 + found)) + 1
-        postings: list[list[tuple[int, float]]] = [[] for _ in range(terms)]
-        for i, e in enumerate(examples):
-            for t, w in self.vector(e):
-                postings[t].append((i, w))
-        self.postings = []
-        for p in postings:
-            ids = np.array([i for i, _ in p], np.int64)
-            weights = np.array([w for _, w in p])
-            blocks, starts = np.unique(ids // block, return_index=True)
-            most = np.maximum.reduceat(weights, starts) if len(p) else weights
-            self.postings.append((ids, weights, blocks, np.append(starts, len(p)), most))
-
-    def vector(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[int, float]]:
-        """TF-IDF weights of length 1."""
-        w = [(t, (1 + np.log(n)) * self.idf[t]) for t, n in counts]
-        norm = np.sqrt(sum(x * x for _, x in w))
-        return [(t, x / norm) for t, x in w]
-
-    def nearest(self, counts: tuple[tuple[int, int], ...], k: int,
-                skip: int = -1) -> list[tuple[float, int]]:
+        pairs = [np.asarray(e, np.int32).reshape(-1, 2) for e in examples]
+        found = np.bincount(np.concatenate([e[:, 0] for e in pairs]), minlength=terms) \
+            if pairs else np.zeros(terms, np.int64)
+        self.weight = np.log((1 + self.n) / (1 + found)) + 1
+        if relevance is not None:
+            self.weight = self.weight * relevance
+        frequent = np.flatnonzero(found > FREQUENT * self.n)
+        self.column = np.full(terms, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        self.full = np.zeros((-(-self.n // block) * block, len(frequent)), np.float32)
+        rare = []
+        for i, e in enumerate(pairs):
+            w, column = self.weigh(e), self.column[e[:, 0]]
+            self.full[i, column[column >= 0]] = w[column >= 0]
+            rare.append((e[column < 0, 0], w[column < 0].astype(np.float32)))
+        self.most = self.full.reshape(-1, block, len(frequent)).max(axis=1)
+        of = np.concatenate([t for t, _ in rare]) if rare else np.zeros(0, np.int32)
+        order = np.argsort(of, kind="stable")
+        self.starts = np.append(0, np.cumsum(np.bincount(of, minlength=terms)))
+        self.ids = np.repeat(np.arange(self.n, dtype=np.int32), [len(t) for t, _ in rare])[order]
+        self.weights = (np.concatenate([w for _, w in rare]) if rare
+                        else np.zeros(0, np.float32))[order]
+
+    def weigh(self, counts: np.ndarray) -> np.ndarray:
+        """TF-IDF weights of length 1 for rows of (term number, count)."""
+        w = (1 + np.log(counts[:, 1])) * self.weight[counts[:, 0]]
+        return w / np.sqrt((w * w).sum()) if len(w) else w
+
+    def vector(self, counts: Sequence) -> list[tuple[int, float]]:
+        """(term number, weight) of an example, of length 1."""
+        counts = np.asarray(counts, np.int32).reshape(-1, 2)
+        return list(zip(counts[:, 0].tolist(), self.weigh(counts).tolist()))
+
+    def nearest(self, counts: Sequence, k: int, skip: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples of largest positive cosine: (cosine, example), best first.
 
         ``skip`` leaves one example out. Which of several examples with the same
         cosine as the last one are taken is fixed by their order.
         """
-        query = self.vector(counts)
-        bound = np.zeros(-(-self.n // self.block))
-        for t, q in query:
-            bound[self.postings[t][2]] += q * self.postings[t][4]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] <= best[-1][0] + 1e-12:
-                break
-            scores = np.zeros(self.block)
-            for t, q in query:
-                ids, weights, blocks, starts, _ = self.postings[t]
-                at = np.searchsorted(blocks, b)
-                if at < len(blocks) and blocks[at] == b:
-                    part = slice(starts[at], starts[at + 1])
-                    scores[ids[part] - b * self.block] += q * weights[part]
-            new = [(float(scores[i]), int(b * self.block + i)) for i in np.nonzero(scores)[0]]
-            best = sorted((x for x in best + new if x[1] != skip),
-                          key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        scores, ids = self.nearest_of_each([counts], k, [skip])[0]
+        return list(zip(scores.tolist(), ids.tolist()))
+
+    def nearest_of_each(self, queries: Sequence, k: int,
+                        skip: Sequence[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """(cosines, examples) as :meth:`nearest` finds them, for each query."""
+        if not self.n:
+            return [(np.zeros(0), np.zeros(0, np.int64)) for _ in queries]
+        queries = [np.asarray(q, np.int32).reshape(-1, 2) for q in queries]
+        size = len(self.full)
+        row = np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+        term = np.concatenate([q[:, 0] for q in queries])
+        weight = np.concatenate([self.weigh(q) for q in queries])
+        rare = self.column[term] < 0
+        asked = np.zeros((len(queries), self.full.shape[1]), np.float32)
+        asked[row[~rare], self.column[term[~rare]]] = weight[~rare]
+
+        start, stop = self.starts[term[rare]], self.starts[term[rare] + 1]
+        length = stop - start
+        at = np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+        scores = np.bincount(np.repeat(row[rare] * size, length) + self.ids[at],
+                             np.repeat(weight[rare], length) * self.weights[at],
+                             len(queries) * size).reshape(-1, size).astype(np.float32)
+        scores[:, self.n:] = -2
+        for i, left_out in enumerate(skip or ()):
+            if left_out >= 0:
+                scores[i, left_out] = -2
+
+        best, reached = self.reached(scores, k)
+        open_ = best + asked @ self.most.T >= reached[:, None] - 1e-5  # more than rounding takes
+        for b in np.flatnonzero(open_.any(axis=0)):
+            who, part = np.flatnonzero(open_[:, b]), slice(b * self.block, (b + 1) * self.block)
+            scores[who, part] += asked[who] @ self.full[part].T
+
+        found = []
+        for s, least in zip(scores, self.reached(scores, k)[1]):
+            ids = np.flatnonzero(s >= max(least - 1e-6, 1e-7))
+            near = np.round(s[ids].astype(float), 6)  # sums differ in the last digits by batch
+            first = np.lexsort((ids, -near))[:k]
+            found.append((near[first], ids[first]))
+        return found
+
+    def reached(self, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's best score, and a score that ``k`` examples reach, for each query."""
+        best = scores.reshape(len(scores), -1, self.block).max(axis=2)
+        if best.shape[1] < k:
+            return best, np.zeros(len(scores), np.float32)
+        return best, np.maximum(np.partition(best, -k, axis=1)[:, -k], 0)
 
 
 class ToxicityModel:
-    """Labelled examples, their index and the calibration of their votes."""
+    """Labelled examples, their index and the calibration of their votes.
 
-    def __init__(self, terms: list[str], ids: list, examples: list[tuple], toxic: list[int],
+    ``examples`` are rows of (term number, count), as :meth:`count` returns them.
+    """
+
+    def __init__(self, terms: list[str], ids: list, examples: list[np.ndarray], toxic: list[int],
                  neighbours: int = NEIGHBOURS):
         self.terms, self.k = terms, neighbours
-        spoken = [i for i, e in enumerate(examples) if e]
-        silent = [toxic[i] for i, e in enumerate(examples) if not e]
+        self.number = {t: i for i, t in enumerate(terms)}
+        spoken = [i for i, e in enumerate(examples) if len(e)]
+        silent = [toxic[i] for i, e in enumerate(examples) if not len(e)]
         self.share = (sum(toxic) + 1) / (len(toxic) + 2)
         self.silent_score = (sum(silent) + self.share) / (len(silent) + 1)
         self.ids = [ids[i] for i in spoken]
         self.toxic = np.array([toxic[i] for i in spoken], float)
-        self.index = BlockMaxIndex([examples[i] for i in spoken], len(terms))
-        votes = np.array([self.vote(self.index.nearest(examples[i], self.k, skip=at))
-                          for at, i in enumerate(spoken)])
-        self.slope, self.shift = calibrate(votes, self.toxic)
-
-    def vote(self, near: list[tuple[float, int]]) -> float:
+        examples = [examples[i] for i in spoken]
+        self.excess = excess_use(examples, self.toxic, len(terms))
+        self.index = BlockMaxIndex(examples, len(terms),
+                                   relevance=LEAST_RELEVANCE + np.maximum(self.excess, 0))
+        votes = [self.vote(*near) for at in range(0, len(examples), BATCH)
+                 for near in self.index.nearest_of_each(
+                     examples[at:at + BATCH], self.k,
+                     range(at, min(at + BATCH, len(examples))))]
+        self.slope, self.shift = calibrate(np.array(votes), self.toxic)
+
+    def count(self, text: str | None) -> np.ndarray:
+        """Rows of (term number, count) for the known words of a text."""
+        found = np.fromiter(map(self.number.get, words(text), repeat(-1)), np.int32)
+        return np.stack(np.unique(found[found >= 0], return_counts=True), axis=1)
+
+    def vote(self, near: np.ndarray, ids: np.ndarray) -> float:
         """Share of toxic neighbours, each counted by its closeness."""
-        weight = sum(s for s, _ in near)
-        return ((sum(s * self.toxic[i] for s, i in near) + PRIOR_VOTES * self.share)
-                / (weight + PRIOR_VOTES))
-
-    def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list]:
-        """Calibrated probability, and the ids of the nearest examples."""
-        if not counts:
-            return self.silent_score, []
-        near = self.index.nearest(counts, self.k)
-        x = logit(self.vote(near))
-        return float(1 / (1 + np.exp(-(self.slope * x + self.shift)))), [self.ids[i]
-                                                                        for _, i in near]
+        return float((near @ self.toxic[ids] + PRIOR_VOTES * self.share)
+                     / (near.sum() + PRIOR_VOTES))
+
+    def score(self, texts: Sequence[str | None]) -> Iterator[tuple[float, list[str], list]]:
+        """For each text: calibrated probability, telling terms, ids of the nearest examples."""
+        for at in range(0, len(texts), BATCH):
+            counts = [self.count(t) for t in texts[at:at + BATCH]]
+            for found, (near, ids) in zip(counts, self.index.nearest_of_each(counts, self.k)):
+                if not len(found):
+                    yield self.silent_score, [], []
+                    continue
+                x = self.slope * logit(self.vote(near, ids)) + self.shift
+                telling = found[self.excess[found[:, 0]] >= TELLING, 0]
+                yield (float(1 / (1 + np.exp(-x))), [self.terms[t] for t in telling],
+                       [self.ids[i] for i in ids])
+
+
+def excess_use(examples: list[np.ndarray], toxic: np.ndarray, terms: int) -> np.ndarray:
+    """By how many standard deviations more toxic examples have each term than by chance."""
+    if not examples:
+        return np.zeros(terms)
+    term = np.concatenate([e[:, 0] for e in examples])
+    n = np.bincount(term, minlength=terms)
+    bad = np.bincount(term, np.repeat(toxic, [len(e) for e in examples]), terms)
+    p = toxic.mean()
+    return (bad - n * p) / np.sqrt(n * p * (1 - p) + 1e-9)
 
 
 def logit(p):
@@ -181,68 +225,44 @@ def calibrate(votes: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[fl
 
 
 def fit(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-        label_col: str = "toxic", max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS) -> ToxicityModel:
+        label_col: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the labelled rows of ``df``, from ``max_examples`` of them at most.
 
     Labels with a NULL id or value are ignored; an id with several labels counts
     as toxic if one of them is. Which rows are taken when there are more is
-    decided by a hash of their id. Without any toxic example every text gets the
-    same low score.
+    decided by a hash of their id. Without any toxic example every text gets a
+    low score.
     """
     known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
              .dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("id"), "id").limit(max_examples))
-    rows = Scratch(df.sparkSession, "toxicity").store(
-        df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        .join(F.broadcast(known), "id"))  # at most max_examples rows
-
-    def documents_with(terms: set[str] | None, texts: DataFrame) -> DataFrame:
-        """(term, n): how many texts have each term, of ``terms`` if given."""
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: Counter = Counter()
-            for b in batches:
-                for text in b.column(0).to_pylist():
-                    found = candidate_terms(text)
-                    seen.update(found if terms is None else found & terms)
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()),
-                                              pa.array(list(seen.values()), pa.int64())],
-                                             ["term", "n"])
-        return (texts.select("text").mapInArrow(count, "term string, n bigint")
-                .groupBy("term").agg(F.sum("n").alias("n")))
-
-    sizes = {int(r.toxic > 0): r.n for r in
-             rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_bad, n = sizes.get(1, 0), sum(sizes.values())
-    bad = {r.term: r.n for r in documents_with(None, rows.filter("toxic > 0"))
-           .filter(F.col("n") >= max(MIN_DOCUMENTS, MIN_SHARE * n_bad)).orderBy(F.desc("n"), "term")
-           .limit(20 * max_terms).collect()}
-    good = {r.term: r.n for r in
-            documents_with(set(bad), rows.filter("toxic <= 0")).collect()}
-    p = n_bad / n if n else 0.5
-    both = {t: b + good.get(t, 0) for t, b in bad.items()}
-    excess = {t: (b - both[t] * p) / np.sqrt(both[t] * p * (1 - p) + 1e-9)
-              for t, b in bad.items()}  # in standard deviations
-    terms = sorted((t for t, z in excess.items()
-                    if z >= MIN_EXCESS and bad[t] >= MIN_PRECISION * both[t]),
-                   key=lambda t: (-excess[t], t))[:max_terms]
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(terms)
+    rows = (df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+            .join(F.broadcast(known), "id"))  # at most max_examples rows
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [counter(t) for t in b.column(2).to_pylist()]
+            found = [np.unique(np.array(words(t), object), return_counts=True)
+                     for t in b.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), b.column(1), pa.array([[t for t, _ in f] for f in found],
-                                                    pa.list_(pa.int32())),
-                 pa.array([[c for _, c in f] for f in found], pa.list_(pa.int32()))],
-                ["id", "toxic", "terms", "counts"])
+                [b.column(0), b.column(1),
+                 pa.array([w for w, _ in found], pa.list_(pa.string())),
+                 pa.array([n for _, n in found], pa.list_(pa.int32()))],
+                ["id", "toxic", "words", "counts"])
     kind = rows.schema["id"].dataType.simpleString()
-    examples = (rows.select("id", "toxic", "text")
-                .mapInArrow(vectors, f"id {kind}, toxic int, terms array<int>, counts array<int>")
-                .orderBy("id").collect())
-    return ToxicityModel(terms, [r.id for r in examples],
-                         [tuple(zip(r.terms, r.counts)) for r in examples],
-                         [int(r.toxic > 0) for r in examples])
+    examples = Scratch(df.sparkSession, "toxicity").store(
+        rows.select("id", "toxic", "text")
+        .mapInArrow(count, f"id {kind}, toxic int, words array<string>, counts array<int>")) \
+        .orderBy("id").toArrow().combine_chunks()
+    if not len(examples):
+        return ToxicityModel([], [], [], [])
+    lists = examples["words"].chunk(0)
+    coded = lists.flatten().dictionary_encode()
+    pairs = np.stack([coded.indices.to_numpy(), examples["counts"].chunk(0).flatten().to_numpy()],
+                     axis=1)
+    ends = np.cumsum(lists.value_lengths().to_numpy())
+    return ToxicityModel(coded.dictionary.to_pylist(), examples["id"].to_pylist(),
+                         np.split(pairs, ends[:-1]),
+                         [int(t > 0) for t in examples["toxic"].to_pylist()])
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -250,26 +270,22 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     """For every row: (id, score, terms, examples).
 
     ``score`` is the calibrated probability that a reader would label the text
-    toxic, from the text alone. ``terms`` are the terms found in it and
-    ``examples`` the ids of the labelled examples that voted, best first. NULL,
-    empty and unremarkable texts get the score of such examples and no
-    evidence. Other columns are ignored; repeated rows each get their row.
+    toxic, from the text alone. ``terms`` are those of its words that toxic
+    examples use clearly more often than others, and ``examples`` the ids of the
+    labelled examples that voted, best first. NULL and empty texts and those
+    without any known word get the score of such examples and no evidence. Other
+    columns are ignored; repeated rows each get their row.
     """
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TermCounter(model.terms)
-        known: dict[tuple, tuple[float, list]] = {}
         for b in batches:
-            found = [counter(t.as_py()) for t in b.column(1)]
-            for f in set(found) - known.keys():
-                known[f] = model.score(f)
+            found = list(shared.value.score(b.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([known[f][0] for f in found], pa.float64()),
-                 pa.array([[model.terms[t].strip() for t, _ in f] for f in found],
-                          pa.list_(pa.string())),
-                 pa.array([known[f][1] for f in found], pa.list_(example_type))],
+                [b.column(0), pa.array([s for s, _, _ in found], pa.float64()),
+                 pa.array([t for _, t, _ in found], pa.list_(pa.string())),
+                 pa.array([e for _, _, e in found], pa.list_(example_type))],
                 ["id", "score", "terms", "examples"])
-            if len(known) > 100_000:
-                known.clear()
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     example_type = pa.string() if kind == "string" else pa.int64()
@@ -282,9 +298,10 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
 def drop_toxic(df: DataFrame, model: ToxicityModel, threshold: float,
                text_col: str = "text") -> DataFrame:
     """The rows of ``df`` whose text scores below ``threshold``, with all their columns."""
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TermCounter(model.terms)
         for texts in batches:
-            yield pd.Series([model.score(counter(t))[0] for t in texts], dtype=float)
+            yield pd.Series([s for s, _, _ in shared.value.score(texts.tolist())], dtype=float)
     return df.filter(score(F.col(text_col).cast("string")) < threshold)
