@@ -1,6 +1,7 @@
 """Finding licence notices with a trained paragraph classifier.
 
-Every line of a text is a paragraph. A multinomial logistic regression over word
+Every line of a text is a paragraph, and so are neighbouring lines joined together,
+because notices are often wrapped. A multinomial logistic regression over word
 pairs tells which licence family it belongs to, or that it is none; most of its
 weights are zero, so scoring a corpus is a join of its word pairs with a small
 table of weights. A paragraph counts as a notice only if it also shares enough
@@ -53,12 +54,22 @@ VARIANTS = 40
 BACKGROUND = 4_000
 MIN_PROBABILITY = 0.5
 MIN_SHARED = 0.5
+MOST_LINES = 8  # of a wrapped notice; at 5 words a line, that holds the longest template
+
+
+def marked_words(text: Column) -> Column:
+    """Lower-cased words in their order, with marks for both ends."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.concat(F.array(F.lit("<")), words, F.array(F.lit(">")))
 
 
 def word_pairs(text: Column) -> Column:
     """Different pairs of words in a row, lower-cased, with marks for both ends."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    words = F.concat(F.array(F.lit("<")), words, F.array(F.lit(">")))
+    return pairs_of(marked_words(text))
+
+
+def pairs_of(words: Column) -> Column:
+    """Different pairs of neighbouring words."""
     return F.array_distinct(F.zip_with(
         F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1),
         lambda a, b: F.concat(a, F.lit(" "), b)))
@@ -72,6 +83,67 @@ def paragraphs(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .filter(F.trim("text") != ""))
 
 
+def joined_lines(df: DataFrame, id_col: str, text_col: str, known: list[str],
+                 templates: list[list[str]]) -> DataFrame:
+    """(row, id, paragraph, lines, pairs) of lines, alone and joined, that can be notices.
+
+    ``pairs`` are those of the ``known`` word pairs that 1 to MOST_LINES lines hold
+    from line ``paragraph`` on, those across line ends included. Lines without words
+    part notices. Only what shares enough with one of the ``templates`` is kept.
+    """
+    lines = F.transform(F.split(F.col(text_col).cast("string"), "\n"), marked_words)
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                     lines.alias("words"))
+    rows = rows.select("row", "id", F.transform("words", lambda w: F.struct(
+        (F.size(w) == 2).alias("blank"), F.get(w, F.lit(1)).alias("first"),
+        F.get(w, F.size(w) - 2).alias("last"),
+        F.filter(pairs_of(w), lambda p: p.isin(known)).alias("pairs"))).alias("lines"))
+    across = F.transform("lines", lambda x, i: F.concat(
+        x["last"], F.lit(" "), F.get(F.col("lines"), i + 1)["first"]))
+    rows = rows.select("row", "id", "lines", F.transform(
+        across, lambda p: F.when(p.isin(known), F.array(p)).otherwise(
+            F.array().cast("array<string>"))).alias("across"))
+
+    def joined(i: Column, n: int) -> Column:
+        part = F.slice("lines", i + 1, F.lit(n))
+        pairs = F.flatten(F.transform(part, lambda x: x["pairs"]))
+        if n > 1:
+            pairs = F.array_distinct(F.concat(
+                pairs, F.flatten(F.slice("across", i + 1, F.lit(n - 1)))))
+        whole = (F.size(part) == n) & ~F.exists(part, lambda x: x["blank"])
+        return F.struct(i.alias("paragraph"), F.lit(n).alias("lines"),
+                        F.when(whole, pairs).alias("pairs"))
+    shortest = math.ceil(MIN_SHARED * min(map(len, templates), default=1))
+
+    def near_template(pairs: Column) -> Column:
+        enough = F.lit(False)
+        for t in templates:
+            enough = enough | (F.size(F.array_intersect(pairs, F.array(*map(F.lit, t))))
+                               >= MIN_SHARED * len(t))
+        return enough
+    # What a whole text doesn't share with any template, none of its lines do.
+    everything = F.concat(F.flatten(F.transform("lines", lambda x: x["pairs"])), F.flatten("across"))
+    windows = F.flatten(F.transform("lines", lambda x, i: F.filter(
+        F.array(*[joined(i, n) for n in range(1, MOST_LINES + 1)]),
+        lambda w: F.size(w["pairs"]) >= shortest)))
+    # An outer explode, as a plain one makes Spark compute its input again for a filter.
+    found = (rows.select("row", "id", F.explode_outer(F.when(near_template(everything), windows)).alias("w"))
+             .filter(F.col("w").isNotNull()).select("row", "id", "w.*"))
+    return found.filter(near_template(F.col("pairs")))
+
+
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """Of notices that share a line, the one on a single line, or else the most complete."""
+    order = F.struct((F.col("lines") > 1).alias("wrapped"), (-F.col("shared")).alias("missing"),
+                     "lines", "paragraph", "family", "probability", "shared")
+    texts = found.groupBy("row", "id").agg(F.array_sort(F.collect_list(order)).alias("all"))
+    kept = F.aggregate("all", F.slice("all", 1, 0), lambda kept, x: F.when(
+        F.exists(kept, lambda k: (k["paragraph"] < x["paragraph"] + x["lines"])
+                 & (x["paragraph"] < k["paragraph"] + k["lines"])), kept)
+        .otherwise(F.concat(kept, F.array(x))))
+    return texts.select("row", "id", F.explode(kept).alias("n")).select("row", "id", "n.*")
+
+
 def template_table(spark: SparkSession) -> DataFrame:
     """(family, text), a row per template."""
     return spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts],
@@ -139,7 +211,7 @@ def find_licenses(df: DataFrame, model: LicenseModel, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """(id, paragraph, family, probability, shared) for each licence notice.
 
-    ``paragraph`` is the line's number from 0, ``probability`` the calibrated chance
+    ``paragraph`` is the number of its first line from 0, ``probability`` the calibrated chance
     of its family and ``shared`` the part of the closest template's word pairs that
     it has. Texts without a notice, NULL and empty ones give no row; repeated rows
     each give theirs; other columns are ignored.
@@ -151,27 +223,25 @@ def find_licenses(df: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     templates = (template_table(spark)
                  .select("family", F.array_intersect(word_pairs(F.col("text")), used)
                          .alias("template")).filter(F.size("template") > 0))
-    # A paragraph with fewer known pairs shares too little with even the shortest template.
-    shortest = templates.agg(F.min(F.size("template"))).first()[0] or 1
-    known = F.filter(word_pairs(F.col("text")), lambda p: p.isin(list(model.weights)))
-    pairs = (paragraphs(df, id_col, text_col).select("row", "id", "paragraph", known.alias("known"))
-             .filter(F.size("known") >= math.ceil(MIN_SHARED * shortest))
-             .select("row", "id", "paragraph", F.explode("known").alias("pair")))
+    pairs = (joined_lines(df, id_col, text_col, list(model.weights),
+                          [r.template for r in templates.collect()])
+             .select("row", "id", "paragraph", "lines", F.explode("pairs").alias("pair")))
     scored = (pairs.join(F.broadcast(weights), "pair")  # at most the templates' word pairs
-              .groupBy("row", "id", "paragraph")
+              .groupBy("row", "id", "paragraph", "lines")
               .agg(*[F.sum(F.get("w", F.lit(k))).alias(f"s{k}") for k in range(n)],
                    F.collect_list("pair").alias("pairs")))
     scores = F.array(*[F.col(f"s{k}") + F.lit(model.intercepts[k]) for k in range(n)])
-    scored = scored.select("row", "id", "paragraph", "pairs", scores.alias("scores"))
+    scored = scored.select("row", "id", "paragraph", "lines", "pairs", scores.alias("scores"))
     best = F.array_max("scores")
     total = F.aggregate("scores", F.lit(0.0), lambda s, x: s + F.exp(x - best))
-    found = (scored.select("row", "id", "paragraph", "pairs", (1 / total).alias("probability"),
+    found = (scored.select("row", "id", "paragraph", "lines", "pairs", (1 / total).alias("probability"),
                            F.get(F.array(*map(F.lit, model.families)),
                                  (F.array_position("scores", best) - 1).cast("int"))
                            .alias("family"))
              .filter((F.col("family") != UNKNOWN) & (F.col("probability") >= MIN_PROBABILITY)))
     shared = F.size(F.array_intersect("pairs", "template")) / F.size("template")
-    return (found.join(F.broadcast(templates), "family")
-            .groupBy("row", "id", "paragraph", "family", "probability")
-            .agg(F.max(shared).alias("shared")).filter(F.col("shared") >= MIN_SHARED)
+    found = (found.join(F.broadcast(templates), "family")
+             .groupBy("row", "id", "paragraph", "lines", "family", "probability")
+             .agg(F.max(shared).alias("shared")).filter(F.col("shared") >= MIN_SHARED))
+    return (without_overlaps(found)
             .select(F.col("id").alias(id_col), "paragraph", "family", "probability", "shared"))
