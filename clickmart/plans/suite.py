@@ -15,6 +15,7 @@ from clickmart.operators import quality
 from clickmart.operators.quality import (
     check_accepted_values,
     check_expression,
+    check_grain,
     check_not_blank,
     check_not_null,
     check_relationship,
@@ -23,6 +24,108 @@ from clickmart.operators.quality import (
 
 E, W = "error", "warn"
 
+DEVICE = "device_category IN ('desktop', 'mobile', 'tablet')"
+UNTIL_TODAY = ("snapshot_not_in_future", W, "as_of_date <= current_date()")
+TOUCH = [("revenue_non_negative", E, "purchase_revenue >= 0")]
+TOUCH_FILLED = "purchase_id user_id purchase_revenue purchase_timestamp touchpoint_timestamp"
+
+# Columns without NULLs, by table.
+FILLED = {
+    "conversion_events": "purchase_id user_id ga_session_id purchase_revenue distinct_item_count",
+    "user_orders": "event_id order_date user_id ga_session_id",
+    "user_sessions": "user_id ga_session_id session_start_timestamp session_end_timestamp "
+                     "device_category",
+    "acquisition_touchpoints": "user_id session_source session_medium",
+    "purchase_touchpoints": "purchase_id user_id purchase_timestamp",
+    "first_touch_attribution": TOUCH_FILLED,
+    "last_touch_attribution": TOUCH_FILLED,
+}
+
+# Rules for each row, by table: (name, severity, expression that must not be false).
+RULES = {
+    "conversion_events": [("item_count_non_negative", E, "distinct_item_count >= 0")],
+    "user_orders": [("device_values", E, DEVICE), ("revenue_non_negative", E, "revenue >= 0"),
+                    ("products_non_negative", E, "distinct_products >= 0")],
+    "first_touch_attribution": TOUCH,
+    "last_touch_attribution": TOUCH,
+    "acquisition_device_cohorts": [
+        ("revenue_matches_orders", W, "(orders = 0 AND total_revenue = 0) "
+                                      "OR (orders > 0 AND total_revenue > 0)"),
+        ("device_values", E, "acquisition_device IN ('desktop', 'mobile', 'tablet')"),
+        ("revenue_non_negative", E, "total_revenue >= 0"), ("orders_non_negative", E, "orders >= 0"),
+        ("purchasers_non_negative", E, "purchasers >= 0")],
+    "user_device_segments": [
+        ("revenue_non_negative", W, "total_revenue >= 0"),
+        ("device_values", E, "dominant_device IN ('desktop', 'mobile', 'tablet')")],
+    "campaign_performance": [
+        ("revenue_non_negative", W, "total_revenue >= 0"),
+        ("source_not_blank", E, "trim(session_source) != ''"),
+        ("medium_not_blank", E, "trim(session_medium) != ''"),
+        ("users_non_negative", E, "total_users >= 0"),
+        ("converting_users_non_negative", E, "converting_users >= 0"),
+        ("order_value_non_negative", E, "average_order_value >= 0")],
+    "first_touch_ltv": [
+        ("revenue_needs_customers", W, "(acquired_customers > 0 AND total_purchase_value_from_cohort "
+         ">= 0) OR (acquired_customers = 0 AND total_purchase_value_from_cohort = 0)"),
+        ("source_not_blank", E, "trim(session_source) != ''"),
+        ("medium_not_blank", E, "trim(session_medium) != ''"),
+        ("customers_non_negative", E, "acquired_customers >= 0"),
+        ("value_non_negative", E, "total_purchase_value_from_cohort >= 0"),
+        ("mean_non_negative", E, "average_ltv_by_channel >= 0")],
+    "rfm": [("purchase_before_snapshot", E, "max_purchase_date <= as_of_date"),
+            ("metrics_non_negative", E, "frequency >= 0 AND monetary >= 0 AND recency >= 0"),
+            UNTIL_TODAY],
+    "rfm_scoring": [("all_segmented", W, "rfm_segment != 'other'")],
+    "funnel_kpis": [("high_intent_non_negative", E, "high_intent_users_overall >= 0"), UNTIL_TODAY],
+    "item_interactions": [
+        ("carted_price_non_negative", E, "avg_price_of_items_carted_last_30d >= 0"),
+        ("views_per_category_non_negative", W, "views_per_category_last_30d >= 0"), UNTIL_TODAY],
+    "engagement_intensity": [("recency_non_negative", W, "days_since_last_session >= 0"),
+                             UNTIL_TODAY],
+}
+
+# Column sets that identify a row, by table.
+GRAINS = {
+    "conversion_events": ["purchase_id"], "acquisition_touchpoints": ["user_id"],
+    "acquisition_device_cohorts": ["acquisition_device acquisition_month months_since_acquisition"],
+    "campaign_performance": ["session_source session_medium"],
+    "first_touch_ltv": ["session_source session_medium"],
+    "conversion_funnel": ["as_of_date source medium"],
+    "first_touch_attribution": ["purchase_id", "purchase_id user_id"],
+    "last_touch_attribution": ["purchase_id", "purchase_id user_id"],
+    "rfm": ["user_id as_of_date"], "rfm_scoring": ["user_id as_of_date"],
+    "item_interactions": ["user_id as_of_date"], "engagement_intensity": ["user_id as_of_date"],
+}
+
+# (table, column, table that must know its values, column there)
+LINKS = [
+    ("user_orders", "event_id", "events", "event_id"),
+    ("acquisition_touchpoints", "user_id", "users", "user_id"),
+    ("purchase_touchpoints", "purchase_id", "conversion_events", "purchase_id"),
+    ("user_device_segments", "user_id", "users", "user_id"),
+    ("first_touch_attribution", "purchase_id", "purchase_touchpoints", "purchase_id"),
+    ("last_touch_attribution", "purchase_id", "purchase_touchpoints", "purchase_id"),
+    ("rfm_scoring", "user_id", "rfm", "user_id"),
+    ("item_interactions", "user_id", "users", "user_id"),
+    ("engagement_intensity", "user_id", "users", "user_id"),
+]
+
+
+def row_checks(t: dict[str, DataFrame]) -> DataFrame:
+    """Outcomes of FILLED and RULES, from one aggregation of each table."""
+    out = None
+    for table in dict.fromkeys([*FILLED, *RULES]):
+        rules = [(f"{c}_not_null", E, f"{c} IS NOT NULL") for c in FILLED.get(table, "").split()]
+        rules += RULES.get(table, [])
+        counts = t[table].agg(F.array(*[F.struct(
+            F.lit(f"{table}_{name}").alias("check"), F.lit(table).alias("table"),
+            F.lit(severity).alias("severity"),
+            F.count_if(~F.coalesce(F.expr(rule), F.lit(True))).alias("violations"))
+            for name, severity, rule in rules]).alias("checks")).select(F.inline("checks"))
+        out = counts if out is None else out.unionByName(counts)
+    return out.withColumn("status", F.when(F.col("violations") == 0, F.lit("pass"))
+                          .otherwise(F.col("severity")))
+
 
 def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
     """Run the declared checks over built tables (as ``build_tables`` returns)."""
@@ -100,6 +203,11 @@ def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
             interest, (F.col("abandoned_cart_value_last_30d") >= 0)
             & (F.col("cart_to_view_ratio_last_30d") >= 0))),
     ]
-    return quality.run_checks(checks)
+    checks += [(f"{table}_{'_'.join(key.split())}_unique", table, E,
+                (check_grain if " " in key else check_unique)(t[table], key.split()))
+               for table, keys in GRAINS.items() for key in keys]
+    checks += [(f"{table}_{col}_known", table, E, check_relationship(t[table], col, t[parent], key))
+               for table, col, parent, key in LINKS]
+    return quality.run_checks(checks).unionByName(row_checks(t))
 
 

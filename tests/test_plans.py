@@ -36,3 +36,14 @@ def test_scan_prunes_nested_columns(spark, sf_small):
     schemas = set(re.findall(r"ReadSchema: (struct<[^\n]*)", plan))
     assert schemas and all("geo" not in s and "item_name" not in s for s in schemas)
     assert any("items:array<struct<item_revenue_in_usd:double>>" in s for s in schemas)
+
+
+def test_suite_reports_what_each_declared_rule_finds(spark, data_dir, tmp_path):
+    from clickmart.plans import marts, suite
+    from clickmart.plans.data import ShopData
+    t = marts.build_tables(spark, ShopData(spark, f"{data_dir}/sf0.001").raw, str(tmp_path))
+    t["user_orders"] = t["user_orders"].selectExpr("* EXCEPT (order_date)", "DATE(NULL) AS order_date")
+    rows = {r.check: r for r in suite.quality_suite(t).collect()}
+    assert len(rows) >= 110
+    assert rows["user_orders_order_date_not_null"].violations == t["user_orders"].count() > 0
+    assert rows["user_orders_event_id_known"].status == "pass"
