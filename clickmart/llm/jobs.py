@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from clickmart.llm import (
     embeddings,
     exact_dedup,
+    infill,
+    lexical,
     licenses,
     mixing,
     packing,
     secrets,
     simhash,
     suffixes,
+    token_files,
     toxicity,
     warc,
 )
+from clickmart.llm.tokens import tokenizer_file
 from clickmart.sources.scratch import Scratch
 
 TOXIC_FROM = 0.3
@@ -125,3 +129,28 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents with its family."""
     docs = table(spark, root, "documents")
     return licenses.find_licenses(docs, licenses.train(licenses.labelled_sample(docs)))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents' token ids to binary files and list what the files hold."""
+    path = Scratch(spark, "token-files").new_path()
+    docs = table(spark, root, "documents")
+    token_files.write_token_files(docs, path, tokenizer_file())
+    listed = token_files.list_documents(spark, path)
+    return listed.select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+                         "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def infill_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of it and of the text rebuilt."""
+    found = infill.fill_in_middle(table(spark, root, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
