@@ -6,8 +6,6 @@ its table and returns one row per document, page, vector or piece.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +34,6 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def bpe_file(folder: str | None = None) -> str:
-    """The byte-level BPE file in ``folder``, by default that of TOKENIZER_DIR."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents whose labels are kept for judging a model."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -68,7 +61,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, root, "documents"), bpe_file())
+    return packing.pack_documents(table(spark, root, "documents"), tokenizer_file())
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +70,15 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The documents, repeated so that large sources weigh less and small ones more."""
+    """The documents, repeated so that large sources weigh less and small ones more.
+
+    ``copy`` numbers a document's copies; its name gets underscores if it is taken.
+    """
     docs = table(spark, root, "documents")
-    return mixing.mix_sources(docs, mixing.tempered_weights(docs), copy_col="copy")
+    taken, number = {c.lower() for c in docs.columns}, "copy"
+    while number in taken:
+        number += "_"
+    return mixing.mix_sources(docs, mixing.tempered_weights(docs), copy_col=number)
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ among those where every capacity still allows them.
 
 from __future__ import annotations
 
-import base64
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -17,77 +16,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.tokens import text_tokens
 from clickmart.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 2048
-GROUP_PIECES = 4096
-CACHED_WORDS = 250_000
-# How the byte-level BPE splits a text into words before it merges bytes.
-WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+GROUP_SEQUENCES = 1024
+WEIGHTS = (1.0, 1.0, 1.0)  # of tokens, documents and attention cost
 END_OF_DOCUMENT = 0
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose tokens and ranks are the lines of the file ``path``."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("corpus", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
-
-
-class WordTokens(dict):
-    """Token ids of words (as little-endian 32-bit bytes), encoded on first use.
-
-    A byte-level BPE never merges across a single space between two words, so a
-    text's ids are those of its words, each with the space before it. When it is
-    full, words that aren't used again soon are forgotten.
-    """
-
-    def __init__(self, encoding: tiktoken.Encoding, before: str):
-        super().__init__()
-        self.encoding, self.before, self.older = encoding, before, {}
-
-    def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is None:
-            if not word or word[0].isspace() or word[-1].isspace():
-                raise ValueError("white space beside a space")
-            ids = self.encode(self.before + word)
-        if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
-        return ids
-
-
-class TextTokens:
-    """Encodes whole texts word by word, with the ids of encoding them at once."""
-
-    def __init__(self, path: str):
-        encoding = load_encoding(path)
-        self.first, self.later = WordTokens(encoding, ""), WordTokens(encoding, " ")
-        self.newline = self.first.encode("\n")
-
-    def line(self, line: str) -> bytes:
-        words = line.split(" ")
-        return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
-
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        try:
-            return self.newline.join(map(self.line, text.split("\n")))
-        except ValueError:
-            return self.first.encode(text)
-
-
 def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """(id, piece, start, length, ids_crc32) for every piece of every document.
@@ -95,11 +35,11 @@ def token_pieces(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     A document is its text's token ids and a closing 0. One longer than
     ``tokens`` is cut into pieces of that length, where the first takes what is
     left over. ``ids_crc32`` is the checksum of the piece's ids as little-endian
-    32-bit numbers. ``tokenizer`` is the path of a file of byte-level BPE
-    ranks, readable on every executor.
+    32-bit numbers. ``tokenizer`` is the path of a tokenizer file that every
+    executor can read; tokens that it declares are recognised in texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = TextTokens(tokenizer), array("I", [END_OF_DOCUMENT]).tobytes()
+        encode, end = text_tokens(tokenizer), array("I", [END_OF_DOCUMENT]).tobytes()
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for at, text in enumerate(batch.column(1)):
@@ -156,19 +96,19 @@ def best_fit(lengths: np.ndarray, capacity: tuple[float, float, float],
 
 
 def pack_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
-                attention: int | None = None,
-                weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
-                score: str = "norm", group: int = GROUP_PIECES) -> DataFrame:
+                attention: int | None = None, weights: tuple[float, float, float] = WEIGHTS,
+                score: str = "norm", group: int = GROUP_SEQUENCES) -> DataFrame:
     """``pieces`` with (sequence_id, offset): where each stored piece goes.
 
     ``pieces`` is a stored table with a column ``length``, at most ``tokens``
     each. ``documents`` and ``attention`` bound a sequence's number of pieces and
-    sum of squared lengths; by default they are as large as they can get. Groups
-    hold about ``group`` pieces of all lengths, which leaves at most a few
-    sequences of each group part empty.
+    sum of squared lengths; by default a sequence takes as many pieces as it has
+    tokens, and what one piece of full length costs. Groups hold what fills about
+    ``group`` sequences, which leaves few sequences part empty.
     """
     capacity = (tokens, documents or tokens, attention or tokens ** 2)
-    groups = max(1, -(-pieces.count() // group))
+    total = pieces.agg(F.sum("length").alias("n")).first()["n"] or 0
+    groups = max(1, round(total / (group * tokens)))
     dealt = pieces.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:

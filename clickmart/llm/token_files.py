@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickmart.llm.tokens import text_tokens
 from clickmart.sources.scratch import Scratch
 
-FILE_BYTES = 128 << 20  # text in a file
+FILE_BYTES = 64 << 20  # text in a file
 ROW_BYTES = 32  # what a document adds to a file besides its text
 BLOCK = 1 << 16
 LEVEL = 3

@@ -64,7 +64,7 @@ class BlockMaxIndex:
             w, column = self.weigh(e), self.column[e[:, 0]]
             self.full[i, column[column >= 0]] = w[column >= 0]
             rare.append((e[column < 0, 0], w[column < 0].astype(np.float32)))
-        self.most = self.full.reshape(-1, block, len(frequent)).max(axis=1)
+        self.most = self.full.reshape(-(-self.n // block), block, len(frequent)).max(axis=1)
         of = np.concatenate([t for t, _ in rare]) if rare else np.zeros(0, np.int32)
         order = np.argsort(of, kind="stable")
         self.starts = np.append(0, np.cumsum(np.bincount(of, minlength=terms)))
@@ -118,7 +118,7 @@ class BlockMaxIndex:
 
         best, reached = self.reached(scores, k)
         open_ = best + asked @ self.most.T >= reached[:, None] - 1e-5  # more than rounding takes
-        for b in np.flatnonzero(open_.any(axis=0)):
+        for b in np.flatnonzero(open_.any(axis=0)) if asked.shape[1] else ():
             who, part = np.flatnonzero(open_[:, b]), slice(b * self.block, (b + 1) * self.block)
             scores[who, part] += asked[who] @ self.full[part].T
 

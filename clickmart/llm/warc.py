@@ -13,6 +13,7 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -77,14 +78,38 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
             yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
     (joined.mapInArrow(run, "value binary").select(F.col("value").cast("string").alias("value"))
      .write.option("lineSep", "\0").option("compression", "none").text(path))
+    name_archives(pages.sparkSession, path)
+
+
+def name_archives(spark: SparkSession, path: str) -> None:
+    """Give the text files just written to ``path`` the ending that other tools expect."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def rename(file: object) -> None:
+        name = file.getName()
+        if name.endswith(".txt"):
+            store.rename(file, file.getParent().suffix(f"/{name[:-4]}.warc.gz"))
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, [s.getPath() for s in store.listStatus(folder)]))
+
+
+def arrow_location(uri: str) -> str:
+    """Where Arrow finds the file that Spark calls ``uri``: a local path or a URI.
+
+    Both name some stores differently, and ``dbfs:/`` is mounted as a folder.
+    """
+    scheme, found, path = uri.partition(":/")
+    if not found or scheme in ("file", "dbfs"):
+        return ("/dbfs" if scheme == "dbfs" else "") + "/" + (path if found else uri).lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{path}"
 
 
 def open_file(uri: str) -> tuple[pa.NativeFile, int]:
     """A file in any store that Arrow reads, and its size."""
-    if uri.startswith("file:") or "://" not in uri:
-        store, path = fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    else:
-        store, path = fs.FileSystem.from_uri(uri)
+    path, store = arrow_location(uri), fs.LocalFileSystem()
+    if "://" in path:
+        store, path = fs.FileSystem.from_uri(path)
     file = store.open_input_file(path)
     return file, file.size()
 
@@ -155,8 +180,8 @@ def parse(data: bytes) -> tuple:
 def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All records of the gzip-compressed archives in ``path``, as ``RECORD_SCHEMA``.
 
-    SHA-1 payload digests are given in hexadecimal. Revisits have no payload. A record that is cut off at the end of
-    its file is left out. An empty folder gives an empty result.
+    SHA-1 payload digests are given in hexadecimal. Revisits have no payload. A record
+    that is cut off at the end of its file is left out. An empty folder gives an empty result.
     """
     ranges = (spark.read.format("binaryFile").load(path).filter("length > 0")
               .select("path", "length", F.explode(F.sequence(
