@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.llm import exact_dedup, jobs, mixing, packing, simhash, toxicity
+from clickmart.llm import exact_dedup, jobs, mixing, packing, simhash, tokens, toxicity
 from clickmart.sources.scratch import Scratch
 
 
@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place of every document's pieces in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, jobs.bpe_file())
+    return packing.pack_documents(docs, tokens.tokenizer_file())
 
 
 STAGES = [
