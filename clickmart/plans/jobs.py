@@ -29,7 +29,7 @@ from clickmart.operators import (
     star,
 )
 from clickmart.operators import entities
-from clickmart.plans import bronze, marts, suite
+from clickmart.plans import bronze, marts, refresh, suite
 from clickmart.plans.data import ShopData
 from clickmart.session import checkpoint_dir
 from clickmart.sources import landing, sinks
@@ -374,6 +374,31 @@ def merge_redelivered_shards(spark: SparkSession, root: str,
     return landing.raw_as_json(landing.read_shard_store(spark, store))
 
 
+def refresh_marts_after_redelivery(spark: SparkSession, root: str,
+                                   target: str | None = None) -> DataFrame:
+    """Store sessions, purchases and last-touch credit, merge the re-delivered shards and
+    bring the stored tables up to date; the refreshed sessions."""
+    target = target or scratch_folder(spark, "refreshed")
+    store = f"{target}/events"
+    landing.write_shard_store(ShopData(spark, root).raw, store)
+    refresh.refresh_attribution(spark, store, f"{target}/marts")
+    landing.merge_shards(spark, read_events(spark, table_path(root, "event_redeliveries")), store)
+    return refresh.refresh_attribution(spark, store, f"{target}/marts").read("user_sessions")
+
+
+def publish_mart_releases(spark: SparkSession, root: str, current: int = 2,
+                          target: str | None = None) -> DataFrame:
+    """Publish the gold marts before and after the redelivery as two releases and compare them."""
+    target = target or scratch_folder(spark, "releases")
+    store = f"{target}/events"
+    landing.write_shard_store(ShopData(spark, root).raw, store)
+    releases = [marts.publish_release(spark, landing.read_shard_store(spark, store), target)]
+    landing.merge_shards(spark, read_events(spark, table_path(root, "event_redeliveries")), store)
+    releases.append(marts.publish_release(spark, landing.read_shard_store(spark, store), target))
+    marts.show_release(spark, target, releases[current - 1])
+    return marts.compare_releases(spark, target)
+
+
 def _export(spark: SparkSession, root: str, fmt: str, target: str | None) -> DataFrame:
     mart = last_touch_attribution(spark, root)
     target = target or scratch_folder(spark, f"export-{fmt}")
@@ -500,6 +525,12 @@ def run_quality_suite(spark: SparkSession, root: str, target: str | None = None)
     return suite.quality_suite(tables)
 
 
+def check_mart_rules(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rows of built entities and marts that break their consistency rules."""
+    return suite.mart_rules(marts.build_tables(spark, ShopData(spark, root).raw,
+                                               target or scratch_folder(spark, "rules")))
+
+
 def time_to_first_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Buyers and median days and sessions to first purchase per acquisition channel."""
     d = ShopData(spark, root)

@@ -3,17 +3,17 @@
 The nested export is flattened once into a columnar star; silver entities
 are written once under ``target/silver`` and read back, so every mart starts
 from stored tables instead of recomputing sessions and orders from raw
-events (and the lineage of each mart stays short). Each gold mart is checked
-against its contract before it is written under ``target/gold``; a mart that
-breaks its contract is not published.
+events (and the lineage of each mart stays short). Gold marts are checked against
+their contracts and published together under ``target/gold``: readers see all marts
+of one build, and a mart that breaks its contract leaves the earlier build in force.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmart.operators import attribution, channels, entities, features, funnels, quality
 from clickmart.operators import segments
@@ -21,6 +21,7 @@ from clickmart.operators.quality import GateError
 from clickmart.plans.bronze import star_tables
 from clickmart.plans.contracts import MART_CONTRACTS
 from clickmart.sources.raw import read_star
+from clickmart.sources.versions import Versions
 
 SILVER = ("user_sessions", "conversion_events", "user_orders", "acquisition_touchpoints",
           "purchase_touchpoints")
@@ -34,37 +35,37 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+def _refuse(name: str, violations: list) -> None:
+    if violations:
+        raise GateError(f"mart {name} breaks its contract: "
+                        + "; ".join(f"{v.kind} {v.column_name} {v.detail}" for v in violations))
 
 
-def publish_mart(df: DataFrame, name: str, path: str, staging: str | None = None) -> DataFrame:
-    """Check the mart against its contract, then replace its published table.
+def store_checked(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write a mart to the new folder ``path`` if it keeps its contract.
 
-    Column names and types are checked on the plan before anything runs.
-    With ``staging`` the mart is computed once into that new folder, its
-    NULL and uniqueness rules are checked on the stored rows, and the
-    published table is written from them; the staging copy is removed
-    afterwards. A mart that breaks its contract is never published.
+    Column names and types are checked on the plan before anything runs; NULL and
+    uniqueness rules on the stored rows, so the mart is computed once. A mart that
+    breaks a rule raises an error.
     """
-    spark = df.sparkSession
     contract = MART_CONTRACTS[name]
-    shape_only = quality.MartContract(columns=contract.columns)
-    shape = quality.enforce_contract(df, shape_only).collect()
-    if shape:
-        raise GateError(f"mart {name} breaks its contract: "
-                        + "; ".join(f"{v.kind} {v.column_name} {v.detail}" for v in shape))
-    source = _store(df, staging) if staging else df
-    violations = quality.enforce_contract(source, contract).collect()
-    if violations:
-        raise GateError(f"mart {name} breaks its contract: "
-                        + "; ".join(f"{v.kind} {v.column_name} {v.detail}" for v in violations))
-    published = _store(source, path)
-    if staging:
-        _delete_own(spark, staging)
-    return published
+    shape = quality.MartContract(columns=contract.columns)
+    _refuse(name, quality.enforce_contract(df, shape).collect())
+    stored = _store(df, path)
+    _refuse(name, quality.enforce_contract(stored, contract).collect())
+    return stored
+
+
+def publish_mart(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replace the published mart ``name`` under ``root``, if the new one keeps its contract.
+
+    Readers (:meth:`Versions.read`) see the old table until the new one is complete.
+    """
+    versions = Versions(df.sparkSession, root)
+    folder = versions.new_folder()
+    stored = store_checked(df, name, versions.folder(folder))
+    versions.publish(versions.describe()["parts"] | {name: folder})
+    return stored
 
 
 def build_tables(spark: SparkSession, raw: DataFrame, target: str,
@@ -74,9 +75,9 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
     The flat star is written once under ``target/star`` (or read from
     ``star_root`` when a gated bronze build already wrote it), so the nested
     export is flattened a single time and every mart reads columnar tables.
-    Silver entities are stored under ``target/silver``; each gold mart is
-    checked against its contract and published under ``target/gold``. The
-    returned DataFrames read the stored tables.
+    Silver entities are stored under ``target/silver``. Each gold mart is stored and
+    checked against its contract; once all have passed, ``target/gold`` publishes them
+    together as its next version. The returned DataFrames read the stored tables.
     """
     t = target.rstrip("/")
     if star_root is None:
@@ -92,10 +93,11 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
         out[name] = _store(df, f"{t}/silver/{name}")
         return out[name]
 
-    staging = f"{t}/_staging-{uuid.uuid4().hex}"
+    release = Versions(spark, f"{t}/gold")
+    folder = release.new_folder()
 
     def gold(name: str, df: DataFrame) -> DataFrame:
-        return publish_mart(df, name, f"{t}/gold/{name}", f"{staging}/{name}")
+        return store_checked(df, name, release.folder(f"{folder}/{name}"))
 
     def rfm_pair() -> dict[str, DataFrame]:
         rfm = gold("rfm", segments.rfm(o))
@@ -108,7 +110,7 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
     a = silver("acquisition_touchpoints", entities.acquisition_touchpoints(s))
     p = silver("purchase_touchpoints", entities.purchase_touchpoints(c, s))
 
-    # Independent marts are published concurrently: each is its own Spark
+    # Independent marts are computed concurrently: each is its own Spark
     # job, and the scheduler interleaves their stages across the cluster.
     work = {
         "conversion_funnel": lambda: funnels.conversion_funnel(events),
@@ -128,7 +130,7 @@ def build_tables(spark: SparkSession, raw: DataFrame, target: str,
         for name, fut in futures.items():
             out[name] = fut.result()
         out.update(pair.result())
-    _delete_own(spark, staging)
+    release.publish(release.describe()["parts"] | {name: f"{folder}/{name}" for name in GOLD})
     return out
 
 
@@ -138,3 +140,49 @@ def build_marts(spark: SparkSession, raw: DataFrame, target: str,
     tables = build_tables(spark, raw, target, star_root)
     rows = [(name, tables[name].count()) for name in SILVER + GOLD]
     return spark.createDataFrame(rows, "model string, row_count bigint")
+
+
+def publish_release(spark: SparkSession, raw: DataFrame, target: str) -> int:
+    """Build all marts from ``raw`` and publish them together; the release's number."""
+    build_tables(spark, raw, target)
+    return Versions(spark, f"{target}/gold").current()
+
+
+def show_release(spark: SparkSession, target: str, release: int) -> None:
+    """Let readers see a stored release, without building it again."""
+    releases = Versions(spark, f"{target}/gold")
+    if releases.current() != release:
+        releases.show(release)
+
+
+def rounded_rows(df: DataFrame) -> DataFrame:
+    """``df`` with floating-point columns rounded to six places, for comparing rows."""
+    return df.select(*[F.round(F.col(c).cast("double"), 6).alias(c) if t in ("float", "double")
+                       else F.col(c) for c, t in df.dtypes])
+
+
+def compare_releases(spark: SparkSession, target: str) -> DataFrame:
+    """Per release and mart: its rows, and those added and removed since the release before.
+
+    Rows are compared as multisets: each different row is counted in both releases in one
+    aggregation of each mart.
+    """
+    releases = Versions(spark, f"{target}/gold")
+    current, before, out = releases.current(), {}, None
+    for release in releases.numbers():
+        tables = releases.read_all(release)
+        for name in GOLD:
+            rows = rounded_rows(tables[name])
+            both = rows.withColumn("_new", F.lit(1))
+            if name in before:
+                both = both.unionByName(before[name].withColumn("_new", F.lit(-1)))
+            change = (both.groupBy(*rows.columns)
+                      .agg(F.sum("_new").alias("change"), F.count_if(F.col("_new") > 0).alias("n"))
+                      .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                           F.coalesce(F.sum(F.greatest("change", F.lit(0))), F.lit(0)).alias("rows_added"),
+                           F.coalesce(-F.sum(F.least("change", F.lit(0))), F.lit(0)).alias("rows_removed")))
+            change = change.select(F.lit(release).alias("release"), F.lit(name).alias("model"), "*",
+                                   F.lit(release == current).alias("is_current"))
+            before[name] = rows
+            out = change if out is None else out.unionByName(change)
+    return out

@@ -29,6 +29,31 @@ UNTIL_TODAY = ("snapshot_not_in_future", W, "as_of_date <= current_date()")
 TOUCH = [("revenue_non_negative", E, "purchase_revenue >= 0")]
 TOUCH_FILLED = "purchase_id user_id purchase_revenue purchase_timestamp touchpoint_timestamp"
 
+# Rules on how the columns of an entity or mart agree: (table, rule, severity, expression
+# that must not be false). They make up the rule report and are part of the suite.
+CONSISTENCY = [
+    ("user_orders", "device_accepted", E, DEVICE),
+    ("acquisition_device_cohorts", "device_accepted", E,
+     DEVICE.replace("device_category", "acquisition_device")),
+    ("acquisition_device_cohorts", "orders_exceed_purchasers", E, "orders >= purchasers"),
+    ("acquisition_device_cohorts", "revenue_matches_orders", W,
+     "(orders = 0 AND total_revenue = 0) OR (orders > 0 AND total_revenue > 0)"),
+    ("user_device_segments", "device_accepted", E,
+     DEVICE.replace("device_category", "dominant_device")),
+    ("campaign_performance", "converting_less_than_total", E, "converting_users <= total_users"),
+    ("campaign_performance", "revenue_matches_conversions", W,
+     "total_revenue = 0 OR (total_revenue > 0 AND converting_users > 0)"),
+    ("first_touch_ltv", "avg_ltv_calculation_correct", W,
+     "abs(average_ltv_by_channel - total_purchase_value_from_cohort / nullif(acquired_customers, 0)) "
+     "< 0.01"),
+    ("rfm", "valid_rfm_metrics", E, "recency >= 0 AND frequency >= 0 AND monetary >= 0"),
+    ("rfm", "recency_matches_calculation", W, "recency = datediff(as_of_date, max_purchase_date)"),
+    ("rfm_scoring", "all_customers_segmented", W, "rfm_segment != 'other'"),
+    ("engagement_intensity", "events_per_session_logical", W,
+     "event_count_last_30d >= user_sessions_last_30d"),
+    ("item_interactions", "abandoned_cart_nonnegative", E, "abandoned_cart_value_last_30d >= 0"),
+]
+
 # Columns without NULLs, by table.
 FILLED = {
     "conversion_events": "purchase_id user_id ga_session_id purchase_revenue distinct_item_count",
@@ -44,19 +69,15 @@ FILLED = {
 # Rules for each row, by table: (name, severity, expression that must not be false).
 RULES = {
     "conversion_events": [("item_count_non_negative", E, "distinct_item_count >= 0")],
-    "user_orders": [("device_values", E, DEVICE), ("revenue_non_negative", E, "revenue >= 0"),
+    "user_orders": [("revenue_non_negative", E, "revenue >= 0"),
                     ("products_non_negative", E, "distinct_products >= 0")],
     "first_touch_attribution": TOUCH,
     "last_touch_attribution": TOUCH,
     "acquisition_device_cohorts": [
-        ("revenue_matches_orders", W, "(orders = 0 AND total_revenue = 0) "
-                                      "OR (orders > 0 AND total_revenue > 0)"),
-        ("device_values", E, "acquisition_device IN ('desktop', 'mobile', 'tablet')"),
         ("revenue_non_negative", E, "total_revenue >= 0"), ("orders_non_negative", E, "orders >= 0"),
         ("purchasers_non_negative", E, "purchasers >= 0")],
     "user_device_segments": [
-        ("revenue_non_negative", W, "total_revenue >= 0"),
-        ("device_values", E, "dominant_device IN ('desktop', 'mobile', 'tablet')")],
+        ("revenue_non_negative", W, "total_revenue >= 0")],
     "campaign_performance": [
         ("revenue_non_negative", W, "total_revenue >= 0"),
         ("source_not_blank", E, "trim(session_source) != ''"),
@@ -73,11 +94,10 @@ RULES = {
         ("value_non_negative", E, "total_purchase_value_from_cohort >= 0"),
         ("mean_non_negative", E, "average_ltv_by_channel >= 0")],
     "rfm": [("purchase_before_snapshot", E, "max_purchase_date <= as_of_date"),
-            ("metrics_non_negative", E, "frequency >= 0 AND monetary >= 0 AND recency >= 0"),
             UNTIL_TODAY],
-    "rfm_scoring": [("all_segmented", W, "rfm_segment != 'other'")],
     "funnel_kpis": [("high_intent_non_negative", E, "high_intent_users_overall >= 0"), UNTIL_TODAY],
     "item_interactions": [
+        ("cart_to_view_ratio_non_negative", W, "cart_to_view_ratio_last_30d >= 0"),
         ("carted_price_non_negative", E, "avg_price_of_items_carted_last_30d >= 0"),
         ("views_per_category_non_negative", W, "views_per_category_last_30d >= 0"), UNTIL_TODAY],
     "engagement_intensity": [("recency_non_negative", W, "days_since_last_session >= 0"),
@@ -111,20 +131,48 @@ LINKS = [
 ]
 
 
-def row_checks(t: dict[str, DataFrame]) -> DataFrame:
-    """Outcomes of FILLED and RULES, from one aggregation of each table."""
+def rule_counts(t: dict[str, DataFrame], rules: list[tuple[str, str, str, str]]) -> DataFrame:
+    """(model, rule, severity, violations) of row rules, from one aggregation of each table."""
     out = None
-    for table in dict.fromkeys([*FILLED, *RULES]):
-        rules = [(f"{c}_not_null", E, f"{c} IS NOT NULL") for c in FILLED.get(table, "").split()]
-        rules += RULES.get(table, [])
+    for table in dict.fromkeys(r[0] for r in rules):
         counts = t[table].agg(F.array(*[F.struct(
-            F.lit(f"{table}_{name}").alias("check"), F.lit(table).alias("table"),
-            F.lit(severity).alias("severity"),
+            F.lit(table).alias("model"), F.lit(name).alias("rule"), F.lit(severity).alias("severity"),
             F.count_if(~F.coalesce(F.expr(rule), F.lit(True))).alias("violations"))
-            for name, severity, rule in rules]).alias("checks")).select(F.inline("checks"))
+            for model, name, severity, rule in rules if model == table]).alias("r"))
+        counts = counts.select(F.inline("r"))
         out = counts if out is None else out.unionByName(counts)
-    return out.withColumn("status", F.when(F.col("violations") == 0, F.lit("pass"))
-                          .otherwise(F.col("severity")))
+    return out
+
+
+def row_checks(t: dict[str, DataFrame]) -> DataFrame:
+    """Outcomes of FILLED, RULES and CONSISTENCY."""
+    rules = [(table, f"{c}_not_null", E, f"{c} IS NOT NULL")
+             for table, columns in FILLED.items() for c in columns.split()]
+    rules += [(table, *rule) for table, own in RULES.items() for rule in own] + CONSISTENCY
+    return rule_counts(t, rules).select(
+        F.concat_ws("_", "model", "rule").alias("check"), F.col("model").alias("table"), "severity",
+        "violations", F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))
+        .alias("status"))
+
+
+def mart_rules(t: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of entities and marts break each rule on their consistency.
+
+    Besides CONSISTENCY: purchases of touchpoints must be known, and attribution has one row
+    per purchase and browser.
+    """
+    def counted(model: str, rule: str, rows: DataFrame, violations: str) -> DataFrame:
+        return rows.agg(F.expr(f"coalesce({violations}, 0)").alias("violations")).select(
+            F.lit(model).alias("model"), F.lit(rule).alias("rule"), F.lit(E).alias("severity"),
+            "violations")
+    unknown = t["purchase_touchpoints"].filter("purchase_id IS NOT NULL").join(
+        t["conversion_events"].select("purchase_id"), "purchase_id", "left_anti")
+    out = rule_counts(t, CONSISTENCY).unionByName(
+        counted("purchase_touchpoints", "purchase_linked", unknown, "count(1)"))
+    for model in ("first_touch_attribution", "last_touch_attribution"):
+        sizes = t[model].groupBy("purchase_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        out = out.unionByName(counted(model, "confirm_grain", sizes.filter("n > 1"), "sum(n)"))
+    return out
 
 
 def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
@@ -134,25 +182,23 @@ def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
     a, p = t["acquisition_touchpoints"], t["purchase_touchpoints"]
     funnel, kpis = t["conversion_funnel"], t["funnel_kpis"]
     first, last = t["first_touch_attribution"], t["last_touch_attribution"]
-    ltv, camp = t["first_touch_ltv"], t["campaign_performance"]
     cohorts, devices = t["acquisition_device_cohorts"], t["user_device_segments"]
-    rfm, scoring = t["rfm"], t["rfm_scoring"]
-    engagement, interest = t["engagement_intensity"], t["item_interactions"]
+    scoring = t["rfm_scoring"]
     lb = F.make_dt_interval(F.lit(29))
     checks = [
         ("users_user_id_not_null", "users", E, check_not_null(users, "user_id")),
         ("users_user_id_unique", "users", E, check_unique(users, ["user_id"])),
         ("events_event_id_not_null", "events", E, check_not_null(events, "event_id")),
-        ("events_event_id_unique", "events", W, check_unique(events, ["event_id"])),
+        ("events_event_id_unique", "events", E, check_unique(events, ["event_id"])),
         ("items_item_id_unique", "items", E, check_unique(item_dim, ["item_id"])),
         ("sessions_grain", "user_sessions", E, quality.check_grain(s, ["user_id", "ga_session_id"])),
         ("sessions_end_after_start", "user_sessions", E,
          check_expression(s, F.col("session_end_timestamp") >= F.col("session_start_timestamp"))),
         ("sessions_have_events", "user_sessions", E, check_expression(s, F.col("event_count") >= 1)),
-        ("sessions_device_values", "user_sessions", W,
+        ("sessions_device_values", "user_sessions", E,
          check_accepted_values(s, "device_category", quality.DEVICE_CATEGORIES)),
         ("sessions_user_known", "user_sessions", E, check_relationship(s, "user_id", users, "user_id")),
-        ("conversions_grain", "conversion_events", W, quality.check_purchase_grain(c)),
+        ("conversions_grain", "conversion_events", E, quality.check_purchase_grain(c)),
         ("conversions_revenue_non_negative", "conversion_events", E,
          check_expression(c, F.col("purchase_revenue") >= 0)),
         ("conversions_event_known", "conversion_events", E,
@@ -168,40 +214,24 @@ def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
         ("touchpoints_within_lookback", "purchase_touchpoints", E, check_expression(
             p, (F.col("touchpoint_timestamp") >= F.col("purchase_timestamp") - lb)
             & (F.col("touchpoint_timestamp") < F.col("purchase_timestamp")))),
-        ("touchpoints_grain", "purchase_touchpoints", W, quality.check_touchpoint_grain(p)),
-        ("funnel_never_rises", "conversion_funnel", W, quality.check_funnel_monotonic(funnel)),
-        ("funnel_rates_bounded", "funnel_kpis", W, quality.check_rate_bounds(kpis)),
+        ("touchpoints_grain", "purchase_touchpoints", E, quality.check_touchpoint_grain(p)),
+        ("funnel_never_rises", "conversion_funnel", E, quality.check_funnel_monotonic(funnel)),
+        ("funnel_rates_bounded", "funnel_kpis", E, quality.check_rate_bounds(kpis)),
         ("first_touch_precedes_purchase", "first_touch_attribution", E, check_expression(
             first, F.col("touchpoint_timestamp") < F.col("purchase_timestamp"))),
         ("last_touch_precedes_purchase", "last_touch_attribution", E, check_expression(
             last, F.col("touchpoint_timestamp") < F.col("purchase_timestamp"))),
-        ("ltv_mean_consistent", "first_touch_ltv", E, check_expression(
-            ltv, F.abs(F.col("average_ltv_by_channel") - F.col("total_purchase_value_from_cohort")
-                       / F.col("acquired_customers")) <= 0.01)),
-        ("campaign_converters_within_users", "campaign_performance", E,
-         check_expression(camp, F.col("converting_users") <= F.col("total_users"))),
-        ("campaign_revenue_needs_converters", "campaign_performance", W, check_expression(
-            camp, (F.col("converting_users") > 0) | (F.col("total_revenue") == 0))),
-        ("cohorts_orders_cover_purchasers", "acquisition_device_cohorts", E,
-         check_expression(cohorts, F.col("orders") >= F.col("purchasers"))),
         ("cohorts_months_non_negative", "acquisition_device_cohorts", E,
          check_expression(cohorts, F.col("months_since_acquisition") >= 0)),
         ("device_quartile_range", "user_device_segments", E,
          check_expression(devices, F.col("spend_quartile").between(1, 4))),
         ("device_quartile_order", "user_device_segments", E, quality.check_bucket_order(
             devices, "dominant_device", "spend_quartile", "total_revenue", "user_id")),
-        ("rfm_recency_matches_dates", "rfm", E, check_expression(
-            rfm, F.col("recency") == F.datediff("as_of_date", "max_purchase_date"))),
         ("rfm_scores_in_range", "rfm_scoring", E, check_expression(
             scoring, F.col("r_score").between(1, 5) & F.col("f_score").between(1, 5)
             & F.col("m_score").between(1, 5))),
         ("rfm_segment_diversity", "rfm_scoring", E,
          quality.check_min_distinct(scoring, "rfm_segment", 5)),
-        ("engagement_events_cover_sessions", "engagement_intensity", E, check_expression(
-            engagement, F.col("event_count_last_30d") >= F.col("user_sessions_last_30d"))),
-        ("interest_values_non_negative", "item_interactions", E, check_expression(
-            interest, (F.col("abandoned_cart_value_last_30d") >= 0)
-            & (F.col("cart_to_view_ratio_last_30d") >= 0))),
     ]
     checks += [(f"{table}_{'_'.join(key.split())}_unique", table, E,
                 (check_grain if " " in key else check_unique)(t[table], key.split()))
