@@ -25,6 +25,7 @@ from clickmart.operators import (
     markov,
     orders,
     quality,
+    recommend,
     segments,
     star,
 )
@@ -564,3 +565,8 @@ def session_path_lengths(spark: SparkSession, root: str, lookback_days: int = 29
     """Sessions before a purchase by channel, to size the lookback of touch attribution."""
     d = ShopData(spark, root)
     return attribution.session_path_lengths(d.conversions, d.sessions, lookback_days)
+
+
+def recommend_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Items that each browser may want next, without those that it bought."""
+    return recommend.recommend_items(ShopData(spark, root).named_items, k=k)
