@@ -64,6 +64,58 @@ def last_touch_attribution(touchpoints: DataFrame, conversions: DataFrame) -> Da
     return _single_touch(touchpoints, conversions, latest=True)
 
 
+def nearest_touch_attribution(purchases: DataFrame, sessions: DataFrame, latest: bool,
+                              lookback_days: int = 29) -> DataFrame:
+    """First-touch or (``latest``) last-touch credit, without pairing purchases and sessions.
+
+    ``purchases`` has a row per purchase id (:func:`entities.purchases_once`). Only one touch
+    can win: the last one before the purchase, or the first one since the lookback began. Both
+    are the nearest touch on one side of a mark on the browser's timeline. It is carried
+    along the days: within a day by a running minimum, and from the nearest day with a touch
+    otherwise. So each table is read once, and a task sorts one browser's day at most.
+    """
+    way = 1 if latest else -1  # first touches are searched backwards in time
+    place = lambda at: timestamp_to_micros(at) * way
+    bought, started = F.col("purchase_timestamp"), F.col("session_start_timestamp")
+    begin = bought - F.make_dt_interval(F.lit(lookback_days))
+    day = F.floor(F.col("place") / 86_400_000_000).alias("day")
+    touches = (sessions.filter(F.col("user_id").isNotNull())
+               .select("user_id", place(started).alias("place"),
+                       F.col("session_source").alias("touchpoint_source"),
+                       F.col("session_medium").alias("touchpoint_medium"))
+               .filter(is_valid_touch())
+               .select("user_id", "place", day, F.struct(
+                   (-F.col("place")).alias("back"), "touchpoint_source", "touchpoint_medium")
+                   .alias("touch")))
+    marks = (purchases.filter(F.col("user_id").isNotNull())
+             .withColumn("place", place(bought if latest else begin))
+             .select("user_id", "place", day, F.struct(
+                 "purchase_id", "purchase_timestamp", "purchase_revenue", "repeats").alias("purchase")))
+    # A touch at the purchase's own time comes too late; one at the lookback's start counts.
+    tie = F.col("touch").isNotNull() if latest else F.col("touch").isNull()
+    same_day = (Window.partitionBy("user_id", "day").orderBy("place", tie)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (marks.unionByName(touches, allowMissingColumns=True)
+             .withColumn("touch", F.min("touch").over(same_day)).filter("purchase IS NOT NULL"))
+    days = (touches.groupBy("user_id", "day").agg(F.min("touch").alias("latest"))
+            .withColumn("until", F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))))
+    # Each day with touches answers for the days after it, up to and with the next one.
+    reach = F.least(F.coalesce("until", F.col("day") + lookback_days + 1),
+                    F.col("day") + lookback_days + 1)
+    carried = days.select("user_id", "latest",
+                          F.explode(F.sequence(F.col("day") + 1, reach)).alias("day"))
+    at = F.timestamp_add("MICROSECOND", -F.col("touch.back") * way,
+                         F.lit("1970-01-01").cast("timestamp_ntz"))
+    return (found.join(carried, ["user_id", "day"], "left")
+            .select("user_id", "purchase.*", F.coalesce("touch", "latest").alias("touch"))
+            .select("*", at.alias("touchpoint_timestamp"), "touch.touchpoint_source",
+                    "touch.touchpoint_medium")
+            .filter((F.col("touchpoint_timestamp") >= begin) & (F.col("touchpoint_timestamp") < bought))
+            .withColumn("purchase_revenue", F.col("purchase_revenue").cast("float"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("repeats"))))
+            .select(*ATTRIBUTION_COLUMNS))
+
+
 def _distinct_valid(touchpoints: DataFrame) -> DataFrame:
     return valid_touches(touchpoints).distinct()
 

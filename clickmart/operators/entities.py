@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickmart.functions import (
     DIRECT_MEDIUMS,
     event_id,
+    micros_to_timestamp,
     money,
     normalize_channel,
     param_from_array,
@@ -99,7 +100,7 @@ def purchase_rollup_from_raw(raw: DataFrame) -> DataFrame:
     rows = (raw.filter(_is_purchase_like())
             .select(event_id().alias("event_id"), "event_name",
                     F.col("user_pseudo_id").alias("user_id"), sid.alias("ga_session_id"),
-                    F.col("device.category").alias("device_category"),
+                    F.col("device.category").alias("device_category"), "event_timestamp",
                     shard_to_date("event_date").cast("timestamp_ntz").alias("order_day"),
                     F.posexplode_outer("items").alias("item_pos", "item")))
     pos = F.col("item_pos")
@@ -107,6 +108,7 @@ def purchase_rollup_from_raw(raw: DataFrame) -> DataFrame:
         F.min("event_name").alias("event_name"),
         F.count_if(pos.isNull() | (pos == 0)).alias("k"),
         F.min("order_day").alias("order_date"),
+        F.min(micros_to_timestamp("event_timestamp")).alias("purchase_timestamp"),
         F.min("user_id").alias("user_id"),
         F.min("ga_session_id").alias("ga_session_id"),
         F.min("device_category").alias("device_category"),
@@ -142,6 +144,16 @@ def conversion_events(events: DataFrame, items: DataFrame,
                     .alias("distinct_item_count")))
 
 
+def purchases_once(rollup: DataFrame) -> DataFrame:
+    """The rows of :func:`conversion_events` with equal ids as one row and their number.
+
+    ``rollup`` comes from :func:`purchase_rollup_from_raw`; an id fixes browser and time.
+    """
+    revenue = F.coalesce(F.col("item_revenue"), F.lit(0)) * F.col("k")
+    return rollup.select(F.col("event_id").alias("purchase_id"), "user_id", "purchase_timestamp",
+                         revenue.cast("double").alias("purchase_revenue"), F.col("k").alias("repeats"))
+
+
 def user_orders(events: DataFrame, items: DataFrame,
                 rollup: DataFrame | None = None) -> DataFrame:
     """Order headers, one per purchase event id (name exactly ``purchase``).

@@ -88,6 +88,11 @@ class ShopData:
     def conversions(self) -> DataFrame:
         return entities.conversion_events(self.events, self.purchase_items, self.rollup)
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """Conversions with a row per purchase id; needs the raw export."""
+        return entities.purchases_once(entities.purchase_rollup_from_raw(self.raw))
+
     @cached_property
     def orders(self) -> DataFrame:
         return entities.user_orders(self.events, self.purchase_items, self.rollup)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from clickmart.operators import entities
 from clickmart.plans import bronze, marts, refresh, suite
 from clickmart.plans.data import ShopData
 from clickmart.session import checkpoint_dir
-from clickmart.sources import landing, sinks
+from clickmart.sources import landing, sinks, warehouse
 from clickmart.sources.raw import RAW_EVENT_SCHEMA, read_events, table_path
 from clickmart.streaming import events
 
@@ -102,13 +103,13 @@ def purchase_touchpoints(spark: SparkSession, root: str) -> DataFrame:
 def first_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Whole purchase revenue credited to the earliest valid touch."""
     d = ShopData(spark, root)
-    return attribution.first_touch_attribution(d.touchpoints, d.conversions)
+    return attribution.nearest_touch_attribution(d.purchases, d.sessions, latest=False)
 
 
 def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Whole purchase revenue credited to the latest valid touch."""
     d = ShopData(spark, root)
-    return attribution.last_touch_attribution(d.touchpoints, d.conversions)
+    return attribution.nearest_touch_attribution(d.purchases, d.sessions, latest=True)
 
 
 def multi_touch_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -127,8 +128,8 @@ def attribution_comparison(spark: SparkSession, root: str) -> DataFrame:
     """First-touch against last-touch credit per normalised channel."""
     d = ShopData(spark, root)
     return attribution.attribution_comparison(
-        attribution.first_touch_attribution(d.touchpoints, d.conversions),
-        attribution.last_touch_attribution(d.touchpoints, d.conversions))
+        attribution.nearest_touch_attribution(d.purchases, d.sessions, latest=False),
+        attribution.nearest_touch_attribution(d.purchases, d.sessions, latest=True))
 
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -174,7 +175,7 @@ def channel_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Return on ad spend and cost per acquisition per channel."""
     d = ShopData(spark, root)
     return channels.channel_efficiency(
-        attribution.last_touch_attribution(d.touchpoints, d.conversions), d.ad_spend)
+        attribution.nearest_touch_attribution(d.purchases, d.sessions, latest=True), d.ad_spend)
 
 
 def landing_page_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -420,6 +421,18 @@ def export_mart_json(spark: SparkSession, root: str, target: str | None = None)
     return _export(spark, root, "json", target)
 
 
+def export_to_warehouse(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Export star tables and marts for an external warehouse; rows per exported table."""
+    target = target or scratch_folder(spark, "warehouse")
+    tables = marts.build_tables(spark, ShopData(spark, root).raw, f"{target}/built")
+    spark.dataSource.register(warehouse.ManifestSource)
+    sinks.export_to_warehouse(tables, warehouse.FORMAT, {"path": f"{target}/export/{{table}}"})
+    counts = [warehouse.read_manifest(spark, f"{target}/export/{name}", df.schema)
+              .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = scratch_folder(spark, name)
     return f"{base}/out", f"{base}/checkpoint"

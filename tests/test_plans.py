@@ -38,6 +38,14 @@ def test_scan_prunes_nested_columns(spark, sf_small):
     assert any("items:array<struct<item_revenue_in_usd:double>>" in s for s in schemas)
 
 
+@pytest.mark.parametrize("job", [jobs.last_touch_attribution, jobs.first_touch_attribution])
+def test_attribution_reads_the_export_twice(spark, sf_small, job):
+    df = job(spark, sf_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall("FileScan parquet", final)) <= 2
+
+
 def test_suite_reports_what_each_declared_rule_finds(spark, data_dir, tmp_path):
     from clickmart.plans import marts, suite
     from clickmart.plans.data import ShopData
