@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import base64
 import gzip
-import re
 import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.sources.stores import open_store
+
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 16 << 20
 CHUNK = 1 << 16
@@ -94,22 +94,9 @@ def name_archives(spark: SparkSession, path: str) -> None:
         list(pool.map(rename, [s.getPath() for s in store.listStatus(folder)]))
 
 
-def arrow_location(uri: str) -> str:
-    """Where Arrow finds the file that Spark calls ``uri``: a local path or a URI.
-
-    Both name some stores differently, and ``dbfs:/`` is mounted as a folder.
-    """
-    scheme, found, path = uri.partition(":/")
-    if not found or scheme in ("file", "dbfs"):
-        return ("/dbfs" if scheme == "dbfs" else "") + "/" + (path if found else uri).lstrip("/")
-    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{path}"
-
-
 def open_file(uri: str) -> tuple[pa.NativeFile, int]:
     """A file in any store that Arrow reads, and its size."""
-    path, store = arrow_location(uri), fs.LocalFileSystem()
-    if "://" in path:
-        store, path = fs.FileSystem.from_uri(path)
+    store, path = open_store(uri)
     file = store.open_input_file(path)
     return file, file.size()
 
