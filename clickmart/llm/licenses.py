@@ -35,6 +35,19 @@ TEMPLATES = {
             "This program is free software: you can redistribute it and/or modify it under the "
             "terms of the GNU General Public License as published by the Free Software "
             "Foundation."],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the "
+             "terms of the GNU Lesser General Public License as published by the Free Software "
+             "Foundation.",
+             "This work is licensed under the GNU Lesser General Public License, version 3."],
+    "agpl": ["This program is free software: you can redistribute it and/or modify it under the "
+             "terms of the GNU Affero General Public License as published by the Free Software "
+             "Foundation.",
+             "This work is licensed under the GNU Affero General Public License, version 3."],
+    "isc": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted.",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice appears."],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, "
             "v. 2.0."],
     "cc-by": ["Licensed under CC BY 4.0.",
@@ -46,9 +59,15 @@ TEMPLATES = {
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
                  "International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.",
+                    "This work is licensed under a Creative Commons Attribution-NonCommercial-"
+                    "ShareAlike 4.0 International License."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part of this work "
                     "may be reproduced without permission."],
 }
+# Names of licences in machine-readable notices, by family.
+IDENTIFIERS = {"apache-2.0": "Apache-2.0", "mit": "MIT", "bsd": "BSD-3-Clause", "gpl": "GPL-3.0-or-later",
+               "lgpl": "LGPL-3.0-or-later", "agpl": "AGPL-3.0-or-later", "isc": "ISC", "mpl": "MPL-2.0"}
 UNKNOWN = "unknown"
 VARIANTS = 40
 BACKGROUND = 4_000
@@ -146,8 +165,15 @@ def without_overlaps(found: DataFrame) -> DataFrame:
 
 def template_table(spark: SparkSession) -> DataFrame:
     """(family, text), a row per template."""
-    return spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts],
-                                 "family string, text string")
+    notices = [(f, t) for f, texts in TEMPLATES.items() for t in texts]
+    notices += [(f, f"SPDX-License-Identifier: {name}") for f, name in IDENTIFIERS.items()]
+    return spark.createDataFrame(notices, "family string, text string")
+
+
+def template_pairs(spark: SparkSession) -> list[str]:
+    """The different word pairs of all templates."""
+    return sorted(r[0] for r in template_table(spark).select(
+        F.explode(word_pairs(F.col("text")))).distinct().collect())
 
 
 def labelled_sample(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -156,14 +182,21 @@ def labelled_sample(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Variants lack some of a template's word pairs and stand among other text.
     ``background`` paragraphs, picked by a hash among those of about as many random
-    texts, are the unknown class.
+    texts, are the unknown class; some become identifiers of unheard-of licences.
     """
     spark = df.sparkSession
+    notices = F.array(*map(F.lit, template_pairs(spark)))
+    known_share = F.size(F.array_intersect(word_pairs(F.col("text")), notices))
     other = (paragraphs(some_rows(df, background), id_col, text_col)
-             .filter(~F.lower("text").rlike("licen[sc]e|copyright|rights reserved"))
+             .filter(~F.lower("text").rlike("licen[sc]e|copyright|rights reserved")
+                     & (known_share < 0.5 * F.size(word_pairs(F.col("text")))))  # parts of notices
              .select(F.xxhash64("text", "row").alias("place"), "text").orderBy("place")
-             .limit(background).select(F.lit(UNKNOWN).alias("family"),
-                                       word_pairs(F.col("text")).alias("pairs")))
+             .limit(background))
+    # Identifiers of licences that have no template.
+    unheard = F.when(F.pmod("place", F.lit(16)) == 0, F.concat(
+        F.lit("SPDX-License-Identifier: "), F.regexp_extract("text", r"\p{L}+", 0)))
+    other = other.select(F.lit(UNKNOWN).alias("family"),
+                         word_pairs(F.coalesce(unheard, "text")).alias("pairs"))
     known = (template_table(spark).crossJoin(spark.range(VARIANTS))
              .select("family", F.filter(word_pairs(F.col("text")), lambda p: F.pmod(
                  F.xxhash64(p, "id"), F.lit(10)) >= F.col("id") % 4).alias("pairs")))
@@ -178,7 +211,7 @@ class LicenseModel:
         self.families, self.intercepts, self.weights = families, intercepts, weights
 
 
-def train(sample: DataFrame, strength: float = 0.0002, prior: float = 0.005) -> LicenseModel:
+def train(sample: DataFrame, strength: float = 0.00002, prior: float = 0.005) -> LicenseModel:
     """Fit the classifier on a bounded sample.
 
     ``prior`` is the share of notices among a corpus's paragraphs. It sets how much
@@ -187,8 +220,7 @@ def train(sample: DataFrame, strength: float = 0.0002, prior: float = 0.005) ->
     spark = sample.sparkSession
     sample = Scratch(spark, "licenses").store(sample)  # fitting reads it many times
     families = [*TEMPLATES, UNKNOWN]
-    vocabulary = sorted(r[0] for r in template_table(spark).select(
-        F.explode(word_pairs(F.col("text")))).distinct().collect())
+    vocabulary = template_pairs(spark)
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "pairs", "features")
     rows = vectors.transform(sample.select(number.cast("double").alias("label"), "pairs"))

@@ -22,10 +22,10 @@ ASSIGNED = (r"""(?:(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-IDENTIFIER = r"[A-Za-z_][A-Za-z0-9_]{7,}"
+WORD = r"[A-Za-z][a-z]+[0-9]?"
 KINDS = ("assign", "access", "hex", "random")
 SAMPLE = 20_000
-MIN_RATIO = 12.0
+MIN_RATIO = 25.0
 
 
 def random_samples(spark: SparkSession, n: int = SAMPLE) -> DataFrame:
@@ -38,13 +38,26 @@ def random_samples(spark: SparkSession, n: int = SAMPLE) -> DataFrame:
 
 
 def identifier_samples(df: DataFrame, text_col: str = "text", n: int = SAMPLE) -> DataFrame:
-    """(value, random): ordinary words and identifiers of the corpus.
+    """(value, random): ordinary strings, made of the corpus's words as programs write them.
 
-    ``n`` of them at most, picked by a hash among those of about ``n / 4`` random texts.
+    Neighbouring words are joined to paths, some with numbers, names with hyphens or underscores, constants and
+    class names. ``n`` of them at most, picked by a hash among those of about ``n / 4`` random texts.
     """
-    words = some_rows(df, n // 4).select(F.explode(F.regexp_extract_all(
-        F.col(text_col).cast("string"), F.lit(IDENTIFIER), F.lit(0))).alias("value"))
-    return (words.withColumn("place", F.xxhash64("value", F.monotonically_increasing_id()))
+    words = some_rows(df, n // 4).select(F.regexp_extract_all(
+        F.col(text_col).cast("string"), F.lit(WORD), F.lit(0)).alias("words"))
+
+    def joined(start: Column, i: Column) -> Column:
+        part = F.slice("words", start, F.lit(3))
+        names = F.transform(part, F.initcap)
+        number = F.pmod(F.xxhash64(start, F.get(part, F.lit(1))), F.lit(3000)).cast("string")
+        ways = [F.concat(F.lit("/"), F.array_join(part, "/")), F.array_join(part, "-"),
+                F.array_join(F.array_insert(part, 2, number), "/"),
+                F.array_join(part, "_"), F.upper(F.array_join(part, "_")), F.array_join(names, "")]
+        return F.get(F.array(*ways), F.pmod(F.xxhash64(start, i, F.get(part, F.lit(0))), F.lit(len(ways)))
+                     .cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(3))
+    values = words.filter(F.size("words") > 0).select(F.explode(F.transform(starts, joined)).alias("value"))
+    return (values.withColumn("place", F.xxhash64("value", F.monotonically_increasing_id()))
             .orderBy("place").limit(n).select("value", F.lit(False).alias("random")))
 
 
