@@ -125,6 +125,29 @@ def explode_event_items(raw: DataFrame, with_event_name: bool = False) -> DataFr
     return _items_exploded(raw, ITEM_FIELDS, with_event_name)
 
 
+def event_lines(raw: DataFrame) -> DataFrame:
+    """Events and their items in one table, read in one pass.
+
+    An event without items has one row, others one per item. ``is_event`` marks one row of
+    each event, ``is_item`` the rows that hold an item. Events without items are left out
+    unless they add to a cart or buy.
+    """
+    fields = ("item_id", "price", "quantity")
+    named = raw.filter((F.size("items.item_id") > 0)
+                       | F.col("event_name").isin("add_to_cart", "purchase"))
+    session = dict((name, (key, slot)) for name, key, slot in EVENT_PARAMS)["ga_session_id"]
+    return (named.select(event_id().alias("event_id"), "event_name",
+                         F.col("user_pseudo_id").alias("user_id"),
+                         param_from_array("event_params", *session).alias("ga_session_id"),
+                         micros_to_timestamp("event_timestamp").alias("event_timestamp"),
+                         F.posexplode_outer(F.arrays_zip(*[f"items.{f}" for f in fields]))
+                         .alias("position", "item"))
+            .select("event_id", "event_name", "user_id", "ga_session_id", "event_timestamp",
+                    (F.coalesce("position", F.lit(0)) == 0).alias("is_event"),
+                    F.col("position").isNotNull().alias("is_item"),
+                    *[F.col("item")[f].alias(f) for f in fields]))
+
+
 def build_users(raw: DataFrame) -> DataFrame:
     """User dimension: one row per browser id with its earliest first touch.
 

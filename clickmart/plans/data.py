@@ -60,6 +60,11 @@ class ShopData:
         """Item rows carrying their event's name."""
         return star.explode_event_items(self.raw, with_event_name=True)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Events and their items in one table; needs the raw export."""
+        return star.event_lines(self.raw)
+
     @cached_property
     def purchase_items(self) -> DataFrame:
         """Item rows of purchase events only; enough for order and revenue rollups."""

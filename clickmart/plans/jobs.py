@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.functions import latest_value
 from clickmart.operators import (
     approx,
     attribution,
@@ -31,7 +32,7 @@ from clickmart.operators import (
     star,
 )
 from clickmart.operators import entities
-from clickmart.plans import bronze, marts, refresh, suite
+from clickmart.plans import bronze, marts, refresh, suite, summaries
 from clickmart.plans.data import ShopData
 from clickmart.session import checkpoint_dir
 from clickmart.sources import landing, sinks, warehouse
@@ -233,17 +234,19 @@ def engagement_intensity(spark: SparkSession, root: str) -> DataFrame:
     return features.engagement_intensity(d.users, d.sessions, d.events)
 
 
+def _item_interactions(d: ShopData, **options) -> DataFrame:
+    return features.interactions_of_lines(d.users, d.lines, d.item_dim,
+                                          latest_value(d.events, "event_timestamp"), **options)
+
+
 def item_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Per-user product-interest features over the latest 30 days."""
-    d = ShopData(spark, root)
-    return features.item_interactions(d.users, d.events, d.named_items, d.item_dim)
+    return _item_interactions(ShopData(spark, root))
 
 
 def item_interactions_user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Item interest where only the same user's purchase clears a cart."""
-    d = ShopData(spark, root)
-    return features.item_interactions(d.users, d.events, d.named_items, d.item_dim,
-                                      per_user_sessions=True)
+    return _item_interactions(ShopData(spark, root), per_user_sessions=True)
 
 
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +262,7 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
         d.users, d.acquisition, segments.rfm_scoring(segments.rfm(d.orders)),
         segments.user_device_segments(d.orders),
         features.engagement_intensity(d.users, d.sessions, d.events),
-        features.item_interactions(d.users, d.events, d.named_items, d.item_dim))
+        _item_interactions(d))
 
 
 # Default reference time of the freshness check: the export's last day at noon UTC.
@@ -367,6 +370,14 @@ def read_landed_months(spark: SparkSession, root: str, months: list[dt.date] | N
     return flat.withColumn("batch_month", F.trunc("event_date", "month"))
 
 
+def profile_any_months(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land the events, summarize each landed month and profile every run of months."""
+    target = target or scratch_folder(spark, "summaries")
+    months = landing.land_batches(spark, ShopData(spark, root).raw, f"{target}/events")
+    stored = summaries.store_summaries(spark, f"{target}/events", f"{target}/summaries", months)
+    return summaries.profile_runs(summaries.read_summaries(stored), months)
+
+
 def merge_redelivered_shards(spark: SparkSession, root: str,
                              store: str | None = None) -> DataFrame:
     """Land the shop events as a shard store, then upsert re-delivered shards."""
