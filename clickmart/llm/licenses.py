@@ -11,6 +11,7 @@ word pairs with a template of the predicted family.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -135,11 +136,12 @@ def joined_lines(df: DataFrame, id_col: str, text_col: str, known: list[str],
     shortest = math.ceil(MIN_SHARED * min(map(len, templates), default=1))
 
     def near_template(pairs: Column) -> Column:
-        enough = F.lit(False)
-        for t in templates:
-            enough = enough | (F.size(F.array_intersect(pairs, F.array(*map(F.lit, t))))
-                               >= MIN_SHARED * len(t))
-        return enough
+        def enough(pairs: Column) -> Column:
+            return reduce(Column.__or__, [
+                F.size(F.array_intersect(pairs, F.array(*map(F.lit, t)))) >= MIN_SHARED * len(t)
+                for t in templates], F.lit(False))
+        # As an element of an array, the pairs are found once and not for each template.
+        return F.exists(F.array(F.array_distinct(pairs)), lambda p: (F.size(p) >= shortest) & enough(p))
     # What a whole text doesn't share with any template, none of its lines do.
     everything = F.concat(F.flatten(F.transform("lines", lambda x: x["pairs"])), F.flatten("across"))
     windows = F.flatten(F.transform("lines", lambda x, i: F.filter(
@@ -223,7 +225,8 @@ def train(sample: DataFrame, strength: float = 0.00002, prior: float = 0.005) ->
     vocabulary = template_pairs(spark)
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "pairs", "features")
-    rows = vectors.transform(sample.select(number.cast("double").alias("label"), "pairs"))
+    # The sample is bounded; many small tasks would only slow each step of the fit.
+    rows = vectors.transform(sample.select(number.cast("double").alias("label"), "pairs").coalesce(1))
     counts = {int(r.label): r["count"] for r in rows.groupBy("label").count().collect()}
     fitted = LogisticRegression(family="multinomial", regParam=strength, elasticNetParam=0.5,
                                 standardization=False, maxIter=200).fit(rows)
