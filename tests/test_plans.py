@@ -55,3 +55,20 @@ def test_suite_reports_what_each_declared_rule_finds(spark, data_dir, tmp_path):
     assert len(rows) >= 110
     assert rows["user_orders_order_date_not_null"].violations == t["user_orders"].count() > 0
     assert rows["user_orders_event_id_known"].status == "pass"
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_are_not_sent_whole_to_every_task(spark, sf_small, tmp_path):
+    from clickmart.plans import bronze, marts
+    from clickmart.plans.data import ShopData
+    from clickmart.sources.raw import read_star
+    raw = ShopData(spark, sf_small).raw
+    for name, df in bronze.star_tables(raw).items():
+        df.write.parquet(f"{tmp_path}/star/{name}")
+    star = read_star(spark, f"{tmp_path}/star")
+    silver = marts._store(star["events"].select("user_id", "ga_session_id"), f"{tmp_path}/silver")
+    for table in (star["users"], silver):
+        assert "BroadcastHashJoin" not in plan_of(star["events"].select("user_id").join(table, "user_id"))
