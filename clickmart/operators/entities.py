@@ -205,7 +205,8 @@ def purchase_touchpoints(conversions: DataFrame, sessions: DataFrame,
     (browser, day) with the exact range as a residual filter. That bounds a
     join key by one browser-day of sessions, so a browser with a huge history
     does not land in one task, and the inner join lets adaptive execution
-    split any remaining hot key on either side.
+    split any remaining hot key on either side. Both sides are shuffled: Spark does
+    not count the replicas when it judges whether the purchases fit into every task.
     """
     lb = F.make_dt_interval(F.lit(lookback_days))
     c = conversions.select("purchase_id", "user_id", "purchase_timestamp")
@@ -218,7 +219,7 @@ def purchase_touchpoints(conversions: DataFrame, sessions: DataFrame,
                         F.col("session_source").alias("touchpoint_source"),
                         F.col("session_medium").alias("touchpoint_medium"),
                         F.to_date("session_start_timestamp").alias("day"))
-    matched = (c_days.join(s, ["user_id", "day"], "inner")
+    matched = (c_days.join(s.hint("merge"), ["user_id", "day"], "inner")
                .filter((F.col("touchpoint_timestamp") >= F.col("purchase_timestamp") - lb)
                        & (F.col("touchpoint_timestamp") < F.col("purchase_timestamp")))
                .select("purchase_id", "user_id", "purchase_timestamp", "touchpoint_timestamp",

@@ -72,3 +72,8 @@ def test_stored_tables_are_not_sent_whole_to_every_task(spark, sf_small, tmp_pat
     silver = marts._store(star["events"].select("user_id", "ga_session_id"), f"{tmp_path}/silver")
     for table in (star["users"], silver):
         assert "BroadcastHashJoin" not in plan_of(star["events"].select("user_id").join(table, "user_id"))
+
+
+def test_purchases_repeated_for_each_day_are_shuffled(spark, sf_small):
+    plan = plan_of(jobs.purchase_touchpoints(spark, sf_small))
+    assert re.search(r"SortMergeJoin \[user_id#\d+, day#", plan)
