@@ -79,9 +79,14 @@ def recommend_items(items: DataFrame, until: dt.datetime | None = None, k: int =
                                        F.count_if("bought").alias("n_bought"))
     shares = own.join(users, "user_id").select(
         "user_id", "item_id", (F.col("interest") / F.col("whole")).alias("share"), "bought")
-    alike = shares.join(items_alike(seen), "item_id").select(
-        "user_id", F.col("other").alias("item_id"),
-        (F.col("share") * F.col("likeness") * ALIKE_SHARE).alias("score"))
+    # One row per item with its list, so the browsers' rows are dealt to all tasks and only
+    # then meet up to ALIKE items each.
+    lists = items_alike(seen).groupBy("item_id").agg(
+        F.collect_list(F.struct("other", "likeness")).alias("others"))
+    alike = (shares.hint("merge").join(lists, "item_id")
+             .select("user_id", "share", F.inline("others"))
+             .select("user_id", F.col("other").alias("item_id"),
+                     (F.col("share") * F.col("likeness") * ALIKE_SHARE).alias("score")))
 
     # Popular items by rank: a browser that bought n items needs the first k + n at most.
     popular = own.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))

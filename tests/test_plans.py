@@ -77,3 +77,8 @@ def test_stored_tables_are_not_sent_whole_to_every_task(spark, sf_small, tmp_pat
 def test_purchases_repeated_for_each_day_are_shuffled(spark, sf_small):
     plan = plan_of(jobs.purchase_touchpoints(spark, sf_small))
     assert re.search(r"SortMergeJoin \[user_id#\d+, day#", plan)
+
+
+def test_interest_meets_similar_items_in_all_tasks(spark, sf_small):
+    below = plan_of(jobs.recommend_items(spark, sf_small)).split("Generate inline(others", 1)[1]
+    assert re.search(r"\w+Join", below)[0] == "SortMergeJoin"
