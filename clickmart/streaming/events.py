@@ -69,18 +69,19 @@ def flatten_stream(stream: DataFrame, sink: str, checkpoint: str,
 
 def _row_key(df: DataFrame):
     body = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    return F.sha2(body, 256)
+    return F.unhex(F.sha2(body, 256))
 
 
 def dedup_stream(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Keep one copy of each exact repeated raw row, whenever it arrives.
 
     The deduplication state holds only a SHA-256 digest of each distinct row
-    (its full JSON rendering), not the row itself.
+    (its full JSON rendering), not the row itself. Nested columns become text before rows
+    are shuffled, since text takes less room there.
     """
-    keyed = stream.withColumn("_row_key", _row_key(stream))
-    out = raw_as_json(keyed.dropDuplicates(["_row_key"]).drop("_row_key"))
-    w = (out.writeStream.format("parquet").outputMode("append")
+    keyed = raw_as_json(stream.withColumn("_row_key", _row_key(stream)))
+    out = keyed.dropDuplicates(["_row_key"]).drop("_row_key")
+    w = (out.writeStream.format("parquet").outputMode("append").option("compression", "zstd")
          .option("checkpointLocation", checkpoint).option("path", sink))
     return _run(w, available_now)
 

@@ -187,3 +187,10 @@ def test_marts_over_a_stored_star_equal_marts_over_raw(spark, sf_small, tmp_path
         ]
         for a, b in pairs:
             assert _same(a, b)
+
+
+def test_stream_dedup_shuffles_text(spark, sf_small, tmp_path):
+    src = streaming.read_event_stream(spark, table_path(sf_small, "shop_events"))
+    query = streaming.dedup_stream(src, str(tmp_path / "sink"), str(tmp_path / "ckpt"))
+    shuffled = query._jsq.explainInternal(False).split("Exchange", 1)[1]
+    assert "AS event_params_json" in shuffled
