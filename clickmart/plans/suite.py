@@ -167,12 +167,11 @@ def mart_rules(t: dict[str, DataFrame]) -> DataFrame:
             "violations")
     unknown = t["purchase_touchpoints"].filter("purchase_id IS NOT NULL").join(
         t["conversion_events"].select("purchase_id"), "purchase_id", "left_anti")
-    out = rule_counts(t, CONSISTENCY).unionByName(
-        counted("purchase_touchpoints", "purchase_linked", unknown, "count(1)"))
+    parts = [counted("purchase_touchpoints", "purchase_linked", unknown, "count(1)")]
     for model in ("first_touch_attribution", "last_touch_attribution"):
         sizes = t[model].groupBy("purchase_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-        out = out.unionByName(counted(model, "confirm_grain", sizes.filter("n > 1"), "sum(n)"))
-    return out
+        parts.append(counted(model, "confirm_grain", sizes.filter("n > 1"), "sum(n)"))
+    return rule_counts(t, CONSISTENCY).unionByName(in_turn(parts))
 
 
 def quality_suite(t: dict[str, DataFrame]) -> DataFrame:
