@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions import latest_value
+from clickmart.functions.reports import in_turn
 from clickmart.operators import (
     approx,
     attribution,
@@ -441,7 +441,7 @@ def export_to_warehouse(spark: SparkSession, root: str, target: str | None = Non
     counts = [warehouse.read_manifest(spark, f"{target}/export/{name}", df.schema)
               .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
               for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, counts)
+    return in_turn(counts)
 
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
