@@ -12,8 +12,9 @@ stop anywhere and be repeated, and several redeliveries are caught up with in on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickmart.operators import attribution, entities
+from clickmart.operators import attribution, entities, star
 from clickmart.plans.data import ShopData
 from clickmart.sources import landing
 from clickmart.sources.scratch import Scratch
@@ -22,10 +23,24 @@ from clickmart.sources.versions import Versions
 TABLES = ("user_sessions", "conversion_events", "last_touch_attribution")
 
 
-def attribution_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    """Sessions, purchases and last-touch credit of the browsers in stored raw events."""
-    scratch, data = Scratch(raw.sparkSession, "attribution"), ShopData(raw.sparkSession, "", raw)
-    sessions, purchases = scratch.store(data.sessions), scratch.store(data.conversions)
+def attribution_tables(raw: DataFrame, browsers: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Sessions, purchases and last-touch credit from stored raw events.
+
+    ``browsers`` (column ``browser``, each once) names those to compute, by default all.
+    Their events are picked from flat rows, as nested ones take many times the room when
+    they are shuffled; only purchases, which are few, are picked with their items.
+    """
+    spark = raw.sparkSession
+    scratch, events = Scratch(spark, "attribution"), star.flatten_events(raw)
+    bought = raw.filter(F.lower("event_name") == F.lit("purchase"))
+    if browsers is not None:
+        # Spark would move a semi-join below the flattening, back to the nested rows.
+        events = (events.join(browsers, events["user_id"].eqNullSafe(browsers["browser"]))
+                  .drop(browsers["browser"]))
+        bought = bought.join(
+            browsers, bought["user_pseudo_id"].eqNullSafe(browsers["browser"]), "left_semi")
+    sessions = scratch.store(entities.user_sessions(events))
+    purchases = scratch.store(ShopData(spark, "", bought).conversions)
     touches = entities.purchase_touchpoints(purchases, sessions)
     return dict(zip(TABLES, (sessions, purchases,
                              attribution.last_touch_attribution(touches, purchases))))
@@ -56,11 +71,10 @@ def refresh_attribution(spark: SparkSession, store: str, target: str) -> Version
     else:
         scratch = Scratch(spark, "refresh")
         browsers = scratch.store(changed_browsers(spark, store, built, now))
-        touched = lambda df, user, how: df.join(
-            browsers, df[user].eqNullSafe(browsers["browser"]), how)
-        part = attribution_tables(scratch.store(touched(raw, "user_pseudo_id", "left_semi")))
-        fresh = {name: touched(tables.read(name), "user_id", "left_anti").unionByName(df)
-                 for name, df in part.items()}
+        untouched = lambda df: df.join(
+            browsers, df["user_id"].eqNullSafe(browsers["browser"]), "left_anti")
+        fresh = {name: untouched(tables.read(name)).unionByName(df)
+                 for name, df in attribution_tables(raw, browsers).items()}
     folder = tables.new_folder()
     for name, df in fresh.items():
         df.write.parquet(tables.folder(f"{folder}/{name}"))
